@@ -22,6 +22,10 @@ SELECT * FROM post_stats
 WHERE client_id = 'harbor_lane_media_h0t1' AND brand_id = 'harbor_lane'
 """
 
+EXPORT_CSV_SQL = """
+SELECT * FROM post_stats WHERE client_id = 'harbor_lane_media_h0t1'
+"""
+
 COERCE_SILVER_SQL = """
 SELECT client_id, brand_id, platform, platform_id, content_title, published_at,
        CASE WHEN isnan(duration_seconds) THEN NULL ELSE duration_seconds END AS duration_seconds,

@@ -141,3 +141,14 @@ def brand_stats(spark, tables_dir):
 
 def brand_dashboard(spark, tables_dir):
     return reports.brand_dashboard(silver(spark, tables_dir))
+
+
+def export_csv(spark, tables_dir, organization_id=HOT_ORGANISATION, brand_id="All",
+               platform="All"):
+    """Export one scope of silver as CSV with a header and return the rows read back."""
+    from engagekit.session import run_path
+    from engagekit.sources import csv_io
+    rows = reports.scope_silver(silver(spark, tables_dir), organization_id, brand_id, platform)
+    target = run_path(spark, "export-csv")
+    csv_io.write_csv(rows, target)
+    return csv_io.read_csv(spark, target, csv_io.SILVER_SCHEMA)

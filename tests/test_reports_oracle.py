@@ -10,6 +10,7 @@ from tests.oracle import assert_same, duck
 CASES = {
     "scope_silver": (R.scope_silver, Q.SCOPE_SILVER_SQL),
     "coerce_silver": (R.coerce_silver, Q.COERCE_SILVER_SQL),
+    "export_csv": (R.export_csv, Q.EXPORT_CSV_SQL),
     "channel_snapshot": (R.channel_snapshot, Q.CHANNEL_SNAPSHOT_SQL),
     "channel_health": (R.channel_health, Q.CHANNEL_HEALTH_SQL),
     "time_insights": (R.time_insights, Q.TIME_INSIGHTS_SQL),
