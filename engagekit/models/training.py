@@ -122,8 +122,10 @@ def score_with_brand_forests(rows: DataFrame, nodes: DataFrame,
     Rows are salted on row_id and each brand's node table is copied once per
     salt, so the rows of one brand are scored by ``salts`` tasks.
     """
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("row_id"), F.lit(salts)))
+    # Both salts must have one type: partitioning hashes an int and a long differently.
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("row_id"), F.lit(salts)).cast("int"))
     salted_nodes = nodes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted_nodes = salted_nodes.withColumn("_salt", F.col("_salt").cast("int"))
     out = StructType([StructField("row_id", LongType()), StructField("prediction", DoubleType())])
     n = rows.sparkSession.sparkContext.defaultParallelism
     salted_rows = salted_rows.repartition(n, *BRAND, "_salt")

@@ -178,6 +178,8 @@ def training_dataset(silver: DataFrame, chunk_rows: int = TRAINING_CHUNK_ROWS) -
     tasks. The 7-day count is (posts before t) - (posts at or before t - 7d);
     the second term is found by sorting each post's t - 7d among the posts.
     """
+    # The halo comes from the previous chunk only, so a chunk must hold the full look-back.
+    chunk_rows = max(chunk_rows, LOOK_BACK)
     dated = silver.where(F.col("published_at").isNotNull())
     base = dated.select(
         *BRAND, "platform", "platform_id", "published_at", "content_title",
