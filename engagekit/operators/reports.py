@@ -203,7 +203,9 @@ def strategy_timing(success: DataFrame, by: list[str] = BRAND) -> DataFrame:
              .groupBy(*by, timeparts.hour_utc("published_at").alias("_hour"))
              .agg(F.count(F.lit(1)).alias("_n"))
              .groupBy(*by)
-             .agg(F.max_by("_hour", F.struct(F.col("_n"), -F.col("_hour"))).alias("best_hour")))
+             .agg(F.max(F.struct(F.col("_n"), (-F.col("_hour")).alias("_neg_hour")))
+                  .alias("_best"))
+             .select(*by, (-F.col("_best._neg_hour")).alias("best_hour")))
     weekend = F.coalesce(timeparts.is_weekend("published_at"), F.lit(False)).cast("int")
     profile = success.groupBy(*by).agg(
         F.avg(numeric.finite_or_null("duration_seconds")).alias("avg_duration_seconds"),

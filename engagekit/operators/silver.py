@@ -2,8 +2,8 @@
 
 Every sync appends a post again with grown counts, so silver keeps the newest
 ``ingested_at`` per (client_id, brand_id, platform, platform_id), ties broken
-by the greatest payload text. The pick is a ``max_by`` aggregate: duplicates
-collapse map-side before the shuffle. Counts and descriptive fields are read
+by the greatest payload text. The pick is a ``max`` over a struct that leads
+with the ordering fields: duplicates collapse map-side before the shuffle. Counts and descriptive fields are read
 from the payload through a path map keyed on ``source_endpoint``.
 """
 
@@ -103,10 +103,10 @@ def current_posts(bronze: DataFrame) -> DataFrame:
     valid = bronze.where(is_json_object("raw_response") & F.col("platform_id").isNotNull()
                          & F.col("client_id").isNotNull())
     keyed = valid.withColumn("platform", F.lower("platform"))
-    newest = keyed.groupBy(*SILVER_KEY).agg(F.max_by(
-        F.struct("source_endpoint", "ingested_at", "raw_response"),
-        F.struct("ingested_at", "raw_response")).alias("r"))
-    return newest.select(*SILVER_KEY, "r.*")
+    # The greatest (ingested_at, raw_response); the endpoint only rides along.
+    newest = keyed.groupBy(*SILVER_KEY).agg(
+        F.max(F.struct("ingested_at", "raw_response", "source_endpoint")).alias("r"))
+    return newest.select(*SILVER_KEY, "r.source_endpoint", "r.ingested_at", "r.raw_response")
 
 
 def extract_silver(current: DataFrame) -> DataFrame:

@@ -115,9 +115,8 @@ def apply_connection_changes(connections: DataFrame, changes: DataFrame) -> Data
                                                                           "delete"))
     per_key = ops.groupBy(*CONNECTION_KEY).agg(
         F.max(F.when(F.col("op") == "delete", F.col("change_id"))).alias("_last_delete"),
-        F.max_by(F.when(F.col("op") == "update", F.struct(
-            F.col("change_id").alias("id"), "platform_account_id", "api_key")),
-            F.when(F.col("op") == "update", F.col("change_id"))).alias("_upd"))
+        F.max(F.when(F.col("op") == "update", F.struct(
+            F.col("change_id").alias("id"), "platform_account_id", "api_key"))).alias("_upd"))
     inserts = ops.where(F.col("op") == "insert").select(
         *CONNECTION_KEY, "platform_account_id", "api_key",
         F.col("api_key").alias("access_token"), F.lit(True).alias("is_active"),

@@ -57,9 +57,9 @@ def pages(landed: DataFrame, endpoint: str) -> DataFrame:
     """
     rows = landed.where(F.col("source_endpoint") == F.lit(endpoint))
     first = rows.groupBy("request_id", "page_no").agg(
-        F.min_by(F.struct("platform_account_id", "status", "body", "fetched_at"),
-                 F.struct("fetched_at", "body")).alias("p"))
-    return first.select("request_id", "page_no", "p.*").withColumn("v", F.try_parse_json("body"))
+        F.min(F.struct("fetched_at", "body", "platform_account_id", "status")).alias("p"))
+    return first.select("request_id", "page_no", "p.platform_account_id", "p.status", "p.body",
+                        "p.fetched_at").withColumn("v", F.try_parse_json("body"))
 
 
 def walk(page_rows: DataFrame, usable: Column, has_next: Column, max_pages: int) -> DataFrame:
@@ -201,9 +201,9 @@ def scraper_items(landed: DataFrame) -> DataFrame:
     """One item per exported scraper record whose body is a JSON object."""
     rows = landed.where(F.col("source_endpoint").startswith("scraper."))
     first = rows.groupBy("request_id", "source_endpoint", "page_no").agg(
-        F.min_by(F.struct("platform_account_id", "body", "fetched_at"),
-                 F.struct("fetched_at", "body")).alias("p"))
-    recs = first.select("request_id", "source_endpoint", "page_no", "p.*")
+        F.min(F.struct("fetched_at", "body", "platform_account_id")).alias("p"))
+    recs = first.select("request_id", "source_endpoint", "page_no", "p.platform_account_id",
+                        "p.body", "p.fetched_at")
     keys = F.json_object_keys("body")
     v = F.try_parse_json("body")
     return recs.where(v.isNotNull() & keys.isNotNull()).select(
