@@ -70,16 +70,19 @@ def instagram_reels(spark, tables_dir):
 def sync_landed_pages(spark, tables_dir, dry_run: bool = False):
     """Envelope rows for every active connection, appended to a bronze table.
 
-    The rows are returned as written; a dry run returns them without writing.
+    The rows are returned as written, and the records per platform are written
+    beside them as the sync report; a dry run returns the rows without writing.
     """
     envelopes = B.sync_landed_pages(_landed(spark, tables_dir),
                                     read_table(spark, tables_dir, "connections"))
     if dry_run:
         return envelopes
-    target = run_path(spark, "sync-bronze")
+    target = run_path(spark, "sync")
     stamped = envelopes.withColumn("ingested_at", F.current_timestamp())
-    stamped.write.mode("append").partitionBy("platform").parquet(target)
-    return spark.read.parquet(target).select(*B.SYNC_COLUMNS)
+    stamped.write.mode("append").partitionBy("platform").parquet(f"{target}/bronze")
+    written = spark.read.parquet(f"{target}/bronze")
+    B.sync_counts(written).write.mode("overwrite").parquet(f"{target}/report")
+    return written.select(*B.SYNC_COLUMNS)
 
 
 def load_instagram_scrape(spark, tables_dir, dry_run: bool = False):

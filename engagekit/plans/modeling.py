@@ -12,16 +12,20 @@ from engagekit.models import training as T
 from engagekit.operators import features as feat
 from engagekit.operators import scoring
 from engagekit.plans.features import _silver, accepted_ideas
+from engagekit.plans.ingestion import refresh_gold_tables
 from engagekit.session import ensure_utc, run_path, ship_package, work_path
 from engagekit.sources.tables import read_table
 
 
 def _training_table(spark: SparkSession, tables_dir: str, location: str) -> DataFrame:
-    """Build the training set once and write it, so model fits read a short lineage."""
+    """Rebuild gold, then the training table, and read the training table back.
+
+    Model fits then read a short lineage, and always train after gold is rebuilt.
+    """
     ship_package(spark)
-    path = f"{location}/training"
-    feat.training_dataset(_silver(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    refresh_gold_tables(_silver(spark, tables_dir), f"{location}/gold",
+                        f"{location}/training")
+    return spark.read.parquet(f"{location}/training")
 
 
 def _planned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,16 +53,14 @@ def route_model(spark, tables_dir):
                          .alias("model_brand_id"))
 
 
-def train_models(spark: SparkSession, training: DataFrame, location: str) -> DataFrame:
-    """Train the global and per-brand models, persist them and write the registry.
+def _fit_brands(spark: SparkSession, inputs: DataFrame, training: DataFrame,
+                location: str) -> DataFrame:
+    """Fit every trainable brand's model under ``location``; returns the trainable brands.
 
-    Returns the registry rows as written.
+    Brands within the task row budget are fitted one per task into a node
+    table; each larger brand is fitted with MLlib across the cluster. Those
+    are few by construction: each holds more than the budget of rows.
     """
-    inputs = T.model_inputs(training)
-    trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    total = training.count()
-    if total >= T.MIN_ROWS:
-        T.fit_global(inputs).write().overwrite().save(f"{location}/global")
     trainable = T.trainable_brands(training)
     trainable.write.mode("overwrite").parquet(f"{location}/trainable")
     trainable = spark.read.parquet(f"{location}/trainable")
@@ -70,15 +72,63 @@ def train_models(spark: SparkSession, training: DataFrame, location: str) -> Dat
                             & (F.col("brand_id") == row.brand_id))
         T.fit_global(rows).write().overwrite().save(
             f"{location}/brand_mllib/{row.client_id}/{row.brand_id}")
+    return trainable
+
+
+def train_models(spark: SparkSession, training: DataFrame, location: str) -> DataFrame:
+    """Train the global and per-brand models, persist them and write the registry.
+
+    Returns the registry rows as written.
+    """
+    inputs = T.model_inputs(training)
+    trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    total = training.count()
+    if total >= T.MIN_ROWS:
+        T.fit_global(inputs).write().overwrite().save(f"{location}/global")
+    trainable = _fit_brands(spark, inputs, training, location)
     T.registry_rows(spark, trainable, total, trained_at, location).write.mode(
         "overwrite").parquet(f"{location}/registry")
     return spark.read.parquet(f"{location}/registry")
 
 
-def _predict_brand_rows(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
-    """(row_id, prediction) for rows carrying client_id, brand_id and the 27 features."""
-    nodes = spark.read.parquet(f"{location}/brand_nodes")
-    return T.score_with_brand_forests(rows, nodes)
+def predict_with_registry(spark: SparkSession, rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """(row_id, prediction) for routed rows, each scored by the model the registry names.
+
+    ``rows`` carry row_id, model_tier, client_id, brand_id and the 27 features.
+    Brand forests stored as node tables are scored together in one salted
+    cogroup; a brand trained with MLlib (above the task row budget) and the
+    global model are loaded from their registry locations. Those locations
+    are few: one per MLlib-trained brand, each holding millions of rows.
+    """
+    brand_reg = registry.where(F.col("tier") == "brand")
+    is_nodes = F.col("location").endswith("/brand_nodes")
+    node_paths = [r.location for r in
+                  brand_reg.where(is_nodes).select("location").distinct().collect()]
+    mllib_brands = brand_reg.where(~is_nodes).select(*T.BRAND, "location").collect()
+    features = ["row_id", *T.BRAND, *feat.FEATURE_ORDER]
+    brand_rows = rows.where(F.col("model_tier") == "brand")
+    preds = []
+    if node_paths:
+        in_nodes = brand_rows.join(brand_reg.where(is_nodes).select(*T.BRAND), T.BRAND,
+                                   "left_semi")
+        nodes = spark.read.parquet(*node_paths)
+        preds.append(T.score_with_brand_forests(in_nodes.select(*features), nodes))
+    for model in mllib_brands:
+        mine = brand_rows.where((F.col("client_id") == model.client_id)
+                                & (F.col("brand_id") == model.brand_id))
+        preds.append(PipelineModel.load(model.location).transform(mine)
+                     .select("row_id", "prediction"))
+    global_loc = registry.where(F.col("tier") == "global").select("location").first()
+    global_rows = rows.where(F.col("model_tier") == "global")
+    if global_loc is not None:
+        preds.append(PipelineModel.load(global_loc.location).transform(global_rows)
+                     .select("row_id", "prediction"))
+    if not preds:
+        return rows.select("row_id", F.lit(None).cast("double").alias("prediction")).limit(0)
+    out = preds[0]
+    for p in preds[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def train_engagement_models(spark, tables_dir):
@@ -114,20 +164,17 @@ def train_per_brand(spark, tables_dir):
     location = run_path(spark, "models")
     training = _training_table(spark, tables_dir, location)
     inputs = T.model_inputs(training)
-    trainable = T.trainable_brands(training)
-    trainable.write.mode("overwrite").parquet(f"{location}/trainable")
-    trainable = spark.read.parquet(f"{location}/trainable")
-    T.fit_brand_forests(inputs, trainable).write.mode("overwrite").parquet(
-        f"{location}/brand_nodes")
+    trainable = _fit_brands(spark, inputs, training, location)
     trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     T.registry_rows(spark, trainable, 0, trained_at, location).write.mode("overwrite").parquet(
         f"{location}/registry")
+    registry = spark.read.parquet(f"{location}/registry")
     rows = (inputs.join(trainable.select(*T.BRAND), T.BRAND, "left_semi")
-            .withColumn("row_id", F.monotonically_increasing_id()))
+            .withColumn("row_id", F.monotonically_increasing_id())
+            .withColumn("model_tier", F.lit("brand")))
     rows.write.mode("overwrite").parquet(f"{location}/fitted_rows")
     rows = spark.read.parquet(f"{location}/fitted_rows")
-    preds = _predict_brand_rows(spark, rows.select("row_id", *T.BRAND, *feat.FEATURE_ORDER),
-                                location)
+    preds = predict_with_registry(spark, rows, registry)
     return rows.join(preds, "row_id").select(*T.KEY_COLUMNS, "label", "prediction")
 
 
@@ -144,16 +191,7 @@ def score_ideas_with_models(spark, tables_dir):
     features = feat.idea_features(accepted, feat.history_context_with_all(silver))
     routed = T.route_model(accepted.select("idea_id", *T.BRAND), registry)
     rows = routed.join(features, "idea_id").withColumn("row_id", F.col("idea_id"))
-    brand_rows = rows.where(F.col("model_tier") == "brand")
-    brand_pred = _predict_brand_rows(
-        spark, brand_rows.select("row_id", *T.BRAND, *feat.FEATURE_ORDER), location)
-    global_rows = rows.where(F.col("model_tier") == "global")
-    if registry.where(F.col("tier") == "global").count() > 0:
-        global_pred = (PipelineModel.load(f"{location}/global").transform(global_rows)
-                       .select(F.col("row_id"), "prediction"))
-    else:
-        global_pred = global_rows.select("row_id", F.lit(None).cast("double").alias("prediction"))
-    preds = brand_pred.unionByName(global_pred)
+    preds = predict_with_registry(spark, rows, registry)
     scored = (rows.select("idea_id", *T.BRAND, "model_tier", "row_id")
               .join(preds, "row_id", "left")
               .withColumnRenamed("prediction", "predicted_engagement"))

@@ -101,3 +101,30 @@ def test_routing_and_status(spark):
     status = {r["brand_id"]: (r["status"], r["trained_at"].day)
               for r in T.model_status(brands, registry).collect()}
     assert status == {"own": ("brand", 2), "new": ("global", 1)}
+
+
+def test_brand_above_row_budget_trains_with_mllib_and_scores(spark, scratch_dir, monkeypatch):
+    from engagekit.plans import modeling
+    ship_package(spark)
+    monkeypatch.setattr(T, "TASK_ROW_BUDGET", 50)
+    training = _training_frame(spark, {"small": 20, "large": 80, "four": 4})
+    registry = modeling.train_models(spark, training, scratch_dir)
+    locations = {(r.tier, r.brand_id): r.location for r in registry.collect()}
+    assert locations[("brand", "small")].endswith("/brand_nodes")
+    assert "/brand_mllib/" in locations[("brand", "large")]
+    assert ("global", None) in locations and ("brand", "four") not in locations
+    routed = T.route_model(
+        training.select("client_id", "brand_id").distinct(), registry)
+    tiers = {r.brand_id: r.model_tier for r in routed.collect()}
+    assert tiers == {"small": "brand", "large": "brand", "four": "global"}
+    rows = (T.model_inputs(training).join(routed, T.BRAND)
+            .withColumn("row_id", F.monotonically_increasing_id()))
+    preds = modeling.predict_with_registry(spark, rows, registry)
+    joined = rows.join(preds, "row_id").collect()
+    assert len(joined) == rows.count()
+    for brand in ("small", "large"):
+        mine = [r for r in joined if r.brand_id == brand]
+        labels = [r.label for r in mine]
+        fitted = np.array([r.prediction for r in mine])
+        assert min(labels) - 1e-9 <= fitted.min() and fitted.max() <= max(labels) + 1e-9
+        assert ((fitted - np.array(labels)) ** 2).mean() < np.var(labels)
