@@ -126,6 +126,50 @@ def monthly_engagement(silver: DataFrame, by: list[str] = BRAND) -> DataFrame:
             .agg(F.avg(numeric.rate()).alias("avg_rate")))
 
 
+def engagement_trend(silver: DataFrame) -> DataFrame:
+    """Monthly mean rate per brand with its change against the calendar month before.
+
+    ``prev_avg_rate`` is null when the month before had no posts, so a gap in
+    posting never compares a month with an older one. The window runs over the
+    already aggregated (brand, month) rows, a few hundred per brand at most,
+    so a brand holding a third of the posts is no hotter here than any other.
+    """
+    m = (monthly_engagement(silver)
+         .withColumn("_start", F.to_date(F.col("month"), "yyyy-MM")))
+    w = Window.partitionBy(*BRAND).orderBy("_start")
+    prev = F.when(F.lag("_start").over(w) == F.add_months(F.col("_start"), -1),
+                  F.lag("avg_rate").over(w))
+    return (m.withColumn("prev_avg_rate", prev)
+            .select(*BRAND, "month", "avg_rate", "prev_avg_rate",
+                    (F.col("avg_rate") - F.col("prev_avg_rate")).alias("change_points"),
+                    (F.try_divide(F.col("avg_rate") - F.col("prev_avg_rate"),
+                                  F.col("prev_avg_rate")) * 100).alias("change_pct")))
+
+
+def field_coverage(silver: DataFrame) -> DataFrame:
+    """Per platform, the share of posts carrying each field, to spot payload drift.
+
+    A title counts when it has a character other than a space; a duration when
+    it is finite; a rate when it is not NaN. Platforms are compared in lower
+    case. One small row per platform, built from map-side partial sums.
+    """
+    def share(cond: Column) -> Column:
+        return F.avg(F.when(cond, 1.0).otherwise(0.0))
+
+    title = F.col("content_title")
+    return (silver.groupBy(F.lower("platform").alias("platform"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 share(title.isNotNull() & (F.length(F.trim(title)) > 0)).alias("title_share"),
+                 share(F.col("published_at").isNotNull()).alias("time_share"),
+                 share(F.col("raw_views").isNotNull()).alias("views_share"),
+                 share(F.col("raw_likes").isNotNull()).alias("likes_share"),
+                 share(F.col("raw_comments").isNotNull()).alias("comments_share"),
+                 share(F.col("raw_shares").isNotNull()).alias("shares_share"),
+                 share(numeric.finite_or_null("duration_seconds").isNotNull())
+                 .alias("duration_share"),
+                 share(numeric.rate().isNotNull()).alias("rate_share")))
+
+
 def engagement_by_category(silver: DataFrame, by: list[str] = BRAND) -> DataFrame:
     """Mean rate by category, ranked from the highest (nulls last, then by name)."""
     agg = (silver.where(F.col("category").isNotNull())

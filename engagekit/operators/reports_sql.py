@@ -99,6 +99,33 @@ SELECT client_id, brand_id, strftime(ts, '%Y-%m') AS month, avg(r) AS avg_rate
 FROM s WHERE ts IS NOT NULL GROUP BY ALL
 """
 
+ENGAGEMENT_TREND_SQL = f"""
+WITH {SILVER_CTE},
+m AS (SELECT client_id, brand_id, strftime(ts, '%Y-%m') AS month, avg(r) AS avg_rate
+      FROM s WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT a.client_id, a.brand_id, a.month, a.avg_rate, b.avg_rate AS prev_avg_rate,
+       a.avg_rate - b.avg_rate AS change_points,
+       CASE WHEN b.avg_rate = 0 THEN NULL
+            ELSE (a.avg_rate - b.avg_rate) / b.avg_rate * 100 END AS change_pct
+FROM m a LEFT JOIN m b
+  ON a.client_id IS NOT DISTINCT FROM b.client_id
+ AND a.brand_id IS NOT DISTINCT FROM b.brand_id
+ AND strptime(b.month, '%Y-%m') + INTERVAL 1 MONTH = strptime(a.month, '%Y-%m')
+"""
+
+FIELD_COVERAGE_SQL = """
+SELECT lower(platform) AS platform, count(*) AS posts,
+       avg(CASE WHEN length(trim(content_title)) > 0 THEN 1.0 ELSE 0.0 END) AS title_share,
+       avg(CASE WHEN published_at IS NOT NULL THEN 1.0 ELSE 0.0 END) AS time_share,
+       avg(CASE WHEN raw_views IS NOT NULL THEN 1.0 ELSE 0.0 END) AS views_share,
+       avg(CASE WHEN raw_likes IS NOT NULL THEN 1.0 ELSE 0.0 END) AS likes_share,
+       avg(CASE WHEN raw_comments IS NOT NULL THEN 1.0 ELSE 0.0 END) AS comments_share,
+       avg(CASE WHEN raw_shares IS NOT NULL THEN 1.0 ELSE 0.0 END) AS shares_share,
+       avg(CASE WHEN isfinite(duration_seconds) THEN 1.0 ELSE 0.0 END) AS duration_share,
+       avg(CASE WHEN NOT isnan(engagement_rate_pct) THEN 1.0 ELSE 0.0 END) AS rate_share
+FROM post_stats GROUP BY ALL
+"""
+
 ENGAGEMENT_BY_CATEGORY_SQL = f"""
 WITH {SILVER_CTE},
 a AS (SELECT client_id, brand_id, category, avg(r) AS avg_rate

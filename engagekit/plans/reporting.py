@@ -56,6 +56,14 @@ def monthly_engagement(spark, tables_dir):
     return reports.monthly_engagement(silver(spark, tables_dir))
 
 
+def engagement_trend(spark, tables_dir):
+    return reports.engagement_trend(silver(spark, tables_dir))
+
+
+def field_coverage(spark, tables_dir):
+    return reports.field_coverage(silver(spark, tables_dir))
+
+
 def engagement_by_category(spark, tables_dir):
     return reports.engagement_by_category(silver(spark, tables_dir))
 

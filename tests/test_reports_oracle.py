@@ -18,6 +18,8 @@ CASES = {
     "engagement_heatmap": (R.engagement_heatmap, Q.ENGAGEMENT_HEATMAP_SQL),
     "engagement_by_duration": (R.engagement_by_duration, Q.ENGAGEMENT_BY_DURATION_SQL),
     "monthly_engagement": (R.monthly_engagement, Q.MONTHLY_ENGAGEMENT_SQL),
+    "engagement_trend": (R.engagement_trend, Q.ENGAGEMENT_TREND_SQL),
+    "field_coverage": (R.field_coverage, Q.FIELD_COVERAGE_SQL),
     "engagement_by_category": (R.engagement_by_category, Q.ENGAGEMENT_BY_CATEGORY_SQL),
     "engagement_by_hour": (R.engagement_by_hour, Q.ENGAGEMENT_BY_HOUR_SQL),
     "competitor_benchmark": (R.competitor_benchmark, Q.COMPETITOR_BENCHMARK_SQL),
