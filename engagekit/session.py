@@ -6,6 +6,8 @@ output under the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,12 +45,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local default would lose
-    data when an executor goes away.
+    Raises when a cluster names none: a machine-local default would lose data
+    when an executor goes away. A session that runs in one local process has
+    no other machines and gets a temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[[\d*, ]+\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="engagekit-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write "
                            "tables need a shared folder")
@@ -75,7 +81,6 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``; harmless where executors already have it installed.
     """
     import os
-    import tempfile
     import zipfile
 
     app = spark.sparkContext.applicationId
