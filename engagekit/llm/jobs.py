@@ -11,7 +11,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import decontam, dedup, licences, packing, quality, token_files, tokens
+from engagekit.llm import (decontam, dedup, jaccard, licences, ngram_model, packing, quality,
+                            token_files, tokens)
+from engagekit.llm.personal_data import find_personal_data
 from engagekit.session import run_path
 
 
@@ -78,3 +80,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place all documents in sequences of 4,096 tokens."""
     return packing.pack(table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"),
                         end_id=1)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of each document."""
+    return jaccard.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a bigram model of the others."""
+    return ngram_model.score_texts(table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in each document."""
+    return find_personal_data(table(spark, tables_dir, "documents"))
