@@ -61,7 +61,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
             out = []
             for doc_id, ids in zip(batch.column(0).to_pylist(),
                                    encoded(definition.value, batch.column(1))):
-                ids += end
+                ids = ids.astype("<u4").tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((doc_id, piece, at // 4, len(part) // 4, crc32(part)))

@@ -18,6 +18,7 @@ RUN_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _VALUE = np.random.default_rng(20250101).integers(1, 2**63, 256, dtype=np.uint64)
+_CASED = _VALUE.copy()
 _VALUE[65:91] = _VALUE[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -39,8 +40,8 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind]
 
 
-def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of the texts data[bounds[i]:bounds[i+1]], and where each text's words begin."""
+def word_edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the texts data[bounds[i]:bounds[i+1]] begins and ends."""
     n = len(data)
     solid = ~_SPACE[data]
     first, last = solid.copy(), solid.copy()
@@ -49,28 +50,36 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts, ends = bounds[:-1][bounds[:-1] < n], bounds[1:][bounds[1:] > 0] - 1
     first[starts] = solid[starts]
     last[ends] = solid[ends]
-    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def range_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray,
+                 fold_case: bool = True) -> np.ndarray:
+    """A hash of each data[begin:end]; equal bytes give equal hashes wherever they stand."""
+    n = len(data)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _power("up", n)[:n], out=total[1:])
-    hashes = mixed((total[end] - total[begin]) * _power("down", n)[begin])
-    return hashes, np.searchsorted(begin, bounds)
-
-
-def _long_text(data: np.ndarray) -> np.ndarray:
-    """Word hashes of one text longer than a run, cut at white space."""
-    parts, at = [], 0
-    while at < len(data):
-        to = min(at + RUN_BYTES, len(data))
-        if to < len(data):
-            back = np.flatnonzero(_SPACE[data[at:to]])
-            if len(back):
-                to = at + int(back[-1]) + 1
-            else:
-                ahead = np.flatnonzero(_SPACE[data[to:]])
-                to = to + int(ahead[0]) + 1 if len(ahead) else len(data)
-        parts.append(_words(data[at:to], np.array([0, to - at]))[0])
-        at = to
-    return np.concatenate(parts)
+    np.cumsum((_VALUE if fold_case else _CASED)[data] * _power("up", n)[:n], out=total[1:])
+    return mixed((total[end] - total[begin]) * _power("down", n + 1)[begin])
+
+
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of the texts, and where each text's words begin."""
+    begin, end = word_edges(data, bounds)
+    return range_hashes(data, begin, end), np.searchsorted(begin, bounds)
+
+
+def text_cuts(data: np.ndarray, size: int) -> list[int]:
+    """Bounds of parts of about ``size`` bytes, each but the last ending with a word's end."""
+    cuts, at = [0], 0
+    while len(data) - at > size:
+        space = _SPACE[data[at + size - 1:at + 2 * size]]
+        ends = np.flatnonzero(space[1:] & ~space[:-1])
+        if len(ends):
+            at += size + int(ends[0])
+            cuts.append(at)
+        else:
+            at += size
+    return [*cuts, len(data)]
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +101,9 @@ def hashed_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         to = max(row + 1, int(np.searchsorted(bounds, bounds[row] + RUN_BYTES, "right")) - 1)
         part = data[bounds[row]:bounds[to]]
         if len(part) > RUN_BYTES:
-            words = _long_text(part)
+            cuts = text_cuts(part, RUN_BYTES)
+            words = np.concatenate([_words(part[a:b], np.array([0, b - a]))[0]
+                                    for a, b in zip(cuts[:-1], cuts[1:])])
             yield row, words, np.array([0, len(words)])
         else:
             yield row, *_words(part, bounds[row:to + 1] - bounds[row])

@@ -41,7 +41,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
     def tokenise(batches):
         for batch in batches:
-            out = [np.append(np.frombuffer(ids, np.uint32), end_id).astype(np.uint16).tobytes()
+            out = [np.append(ids, end_id).astype(np.uint16).tobytes()
                    for ids in encoded(definition.value, batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())],
                                              ["doc_id", "ids"])
