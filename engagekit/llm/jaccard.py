@@ -21,15 +21,16 @@ from engagekit.llm.storage import map_arrow, stored
 from engagekit.llm.texthash import hashed_texts, mixed, ngrams
 
 SHINGLE_WORDS = 5
-GROUP_BITS = 7
+#: Groups of a small set's count vector; larger sets have more, about four members to each.
+LEAST_GROUPS = 128
 #: Shingles ranked last when a set's rarest are chosen. Any ranking gives the same links.
 RANKED_SHINGLES = 1 << 19
 #: Cells up to this size are compared pair by pair, larger ones by the tree.
 SMALL_CELL = 32
 #: Sets compared by one tree; a larger cell is compared in blocks.
 TREE_SETS = 8192
-#: Ids up to this many are sent to every task.
-SENT_IDS = 2_000_000
+#: Ids and shingles up to this many are sent to every task; beyond it a shuffle joins them.
+SENT_IDS = 4_000_000
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -43,6 +44,18 @@ def _set_id(members: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0].astype(np.int64))
 
 
+def _group_counts(members: np.ndarray) -> np.ndarray:
+    """How many members fall into each hash group."""
+    bits = max(LEAST_GROUPS.bit_length() - 1, (len(members) // 4).bit_length())
+    groups = (members >> np.uint64(64 - bits)).astype(np.int64)
+    return np.bincount(groups, minlength=1 << bits).astype(np.uint16)
+
+
+def _fold(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The same counts over fewer groups."""
+    return counts if len(counts) == groups else counts.reshape(groups, -1).sum(1, dtype=np.uint32)
+
+
 def _rarest(members: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The quarter of a set, and one more, that a similar set must share a member of."""
     take = len(members) - -(-3 * len(members) // 4) + 1
@@ -84,8 +97,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
             for members in map(shingles, hashed_texts(batch.column(1))):
                 sizes.append(len(members))
                 ids.append(_set_id(members) if len(members) else None)
-                counts.append(np.bincount((members >> np.uint64(64 - GROUP_BITS)).astype(np.int64),
-                                          minlength=1 << GROUP_BITS).astype(np.uint32).tobytes())
+                counts.append(_group_counts(members).tobytes())
                 keys.append(_rarest(members, common, ranks) if len(members) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
@@ -96,16 +108,45 @@ def _signatures(docs: DataFrame) -> DataFrame:
                                         "counts binary, keys array<long>"), "signatures")
 
 
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """(set_id, n_a, key, b) for the rarest shingles that several sets have; b is one of these."""
+    postings = sets.select("set_id", "n_a", F.explode("keys").alias("key"))
+    pivots = stored(postings.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most"))
+                    .filter("b != most").drop("most"), "pivots")
+    if pivots.count() > SENT_IDS:
+        return postings.join(pivots, "key")
+    table = pivots.toArrow().sort_by("key")
+    shared = sets.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["b"].to_numpy()))
+
+    def look_up(batches):
+        known, pivot = shared.value
+        for batch in batches:
+            lists = batch.column(2)
+            keys = lists.flatten().to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
+            at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+            hit = np.flatnonzero(known[at] == keys) if len(known) else at[:0]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owner[hit])), batch.column(1).take(pa.array(owner[hit])),
+                 pa.array(keys[hit]), pa.array(pivot[at[hit]] if len(known) else keys[hit])],
+                ["set_id", "n_a", "key", "b"])
+
+    return map_arrow(sets, look_up, "set_id long, n_a long, key long, b long")
+
+
 def _bounded(pairs: DataFrame) -> DataFrame:
     """Pairs (a, b, counts and sizes of both) that may link by their count vectors."""
     def bound(batches):
         for batch in batches:
-            if len(batch):
-                counts = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32)
-                          .reshape(len(batch), -1) for c in ("counts_a", "counts_b")]
-                keep = may_link(*counts, *(batch.column(c).to_numpy() for c in ("n_a", "n_b")))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
+            keep = []
+            for a, b, size_a, size_b in zip(*(batch.column(c).to_pylist() for c in (
+                    "counts_a", "counts_b", "n_a", "n_b"))):
+                a, b = np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16)
+                groups = min(len(a), len(b))
+                keep.append(bool(may_link(_fold(a, groups)[None], _fold(b, groups)[None],
+                                          size_a, size_b)[0]))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")],
+                                             ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return map_arrow(pairs.select("a", "b", "n_a", "n_b", "counts_a", "counts_b"), bound,
                      "a long, b long")
@@ -137,8 +178,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                 ["set_id", "members"])
 
-    sets = stored(map_arrow(texts, collect, "set_id long, members array<long>")
-                  .dropDuplicates(["set_id"]), "shingle-sets")
+    sets = stored(map_arrow(texts, collect, "set_id long, members array<long>"), "shingle-sets")
 
     def side(x):
         return sets.select(F.col("set_id").alias(x), F.col("members").alias(f"members_{x}"))
@@ -158,8 +198,9 @@ def _tree_pairs(cells: DataFrame, points: DataFrame) -> DataFrame:
                      "set_id", "root").join(points, "set_id"))
 
     def search(table: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        tree = CountTree(counts.reshape(len(table), -1), table["n_shingles"].to_numpy())
+        counts = np.stack([_fold(np.frombuffer(c, np.uint16), LEAST_GROUPS).astype(np.uint32)
+                           for c in table["counts"].to_pylist()])
+        tree = CountTree(counts, table["n_shingles"].to_numpy())
         a, b = tree.pairs(table["root"].to_numpy())
         ids = table["set_id"].to_numpy()
         return pa.table({"a": ids[a], "b": ids[b]})
@@ -179,10 +220,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = rows.filter("set_id IS NOT NULL")
     owners = sets.groupBy("set_id").agg(F.min("doc_id").alias("owner"))
     points = stored(sets.select("set_id", "n_shingles", "counts").dropDuplicates(["set_id"]), "points")
-    postings = sets.select("set_id", F.col("n_shingles").alias("n_a"), F.explode("keys").alias("key"))
-    pivots = postings.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most")
-                                         ).filter("b != most").drop("most")
-    shared = stored(postings.join(pivots, "key").distinct(), "shared-shingles")
+    shared = stored(_shared_shingles(sets.select("set_id", F.col("n_shingles").alias("n_a"), "keys"))
+                    .distinct(), "shared-shingles")
 
     stars = shared.filter("set_id != b").select(F.col("set_id").alias("a"), "n_a", "b").distinct()
     links = _verified(_bounded(_with_counts(stars, points)), docs, owners)
