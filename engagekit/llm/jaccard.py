@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 LEAST_GROUPS = 128
 #: Shingles ranked last when a set's rarest are chosen. Any ranking gives the same links.
 RANKED_SHINGLES = 1 << 19
+#: Different sets that the cells of one group of copies are first compared with; a power of two.
+PIVOTS = 8
 #: Cells up to this size are compared pair by pair, larger ones by the tree.
 SMALL_CELL = 32
 #: Sets compared by one tree; a larger cell is compared in blocks.
@@ -111,8 +113,13 @@ def _signatures(docs: DataFrame) -> DataFrame:
 def _shared_shingles(sets: DataFrame) -> DataFrame:
     """(set_id, n_a, key, b) for the rarest shingles that several sets have; b is one of these."""
     postings = sets.select("set_id", "n_a", F.explode("keys").alias("key"))
-    pivots = stored(postings.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most"))
-                    .filter("b != most").drop("most"), "pivots")
+    # The least set with some leading bits flipped: one of PIVOTS sets for the cells of a group
+    # of copies, so that each copy is compared with several others, not always the same one.
+    flip = F.shiftleft(F.pmod(F.shiftright("key", 8), F.lit(PIVOTS)), 64 - PIVOTS.bit_length() + 1)
+    pivots = stored(postings.groupBy("key").agg(
+        F.min(F.col("set_id").bitwiseXOR(flip)).alias("b"), F.min("set_id").alias("low"),
+        F.max("set_id").alias("high")).filter("low != high")
+        .select("key", F.col("b").bitwiseXOR(flip).alias("b")), "pivots")
     if pivots.count() > SENT_IDS:
         return postings.join(pivots, "key")
     table = pivots.toArrow().sort_by("key")
