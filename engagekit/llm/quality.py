@@ -53,9 +53,12 @@ def features(words: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 150,
-                penalty: float = 2e-4, rate: float = 0.05) -> OrdinalModel:
+                penalty: float = 2.4, rate: float = 0.05) -> OrdinalModel:
     """Maximum likelihood with a ridge penalty, by Adam over all rows.
 
+    The penalty weighs the same against few rows as against many: it counts for less of
+    the loss the more rows there are.
+
     Grades are 0, 1, ...; a grade that no row has gets a threshold at its neighbour's.
     """
     top = max(1, int(grades.max(initial=0)))
@@ -86,7 +89,7 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 150,
         by_cut = by_cut[1:-1]
         later = np.cumsum(by_cut[::-1])[::-1]
         slope_all = np.concatenate([
-            np.bincount(flat, np.repeat(pull, sizes), FEATURES) + penalty * weights,
+            np.bincount(flat, np.repeat(pull, sizes), FEATURES) + penalty / len(grades) * weights,
             later[:1], later[1:] * gaps])
         mean = 0.9 * mean + 0.1 * slope_all
         square = 0.99 * square + 0.01 * slope_all ** 2

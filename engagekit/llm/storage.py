@@ -1,22 +1,12 @@
-"""Intermediate tables in the shared folder, and Arrow functions over frames.
-
-An operator that reads a result twice writes it once as Parquet below
-``spark.checkpoint.dir``, so a lost executor costs a reread, not a recomputation.
-"""
+"""Arrow functions over frames, and intermediate tables in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from engagekit.session import run_path, ship_package
-
+from engagekit.session import ship_package, stored
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and read it back with its own schema."""
-    spark = df.sparkSession
-    path = run_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["map_arrow", "stored"]
 
 
 def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
