@@ -18,7 +18,7 @@ from engagekit.operators.ordering import group_positions, top_rows
 
 BRAND = ["client_id", "brand_id"]
 ALL = "All"
-DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
+DEFAULT_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
 
 HISTORY_FEATURES = [
     "rolling_avg_views_5", "rolling_avg_engagement_5", "rolling_avg_duration_5",

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagekit.session import stored
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -33,9 +35,11 @@ def group_positions(df: DataFrame, keys: list[str], order: list[Column],
     """
     sort_keys = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    tagged = (ranged
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_rid", F.monotonically_increasing_id()))
+    # Each range exchange samples its own bounds, so the tagged rows are stored: the
+    # counts and the rows must come from the same exchange.
+    tagged = stored(ranged
+                    .withColumn("_part", F.spark_partition_id())
+                    .withColumn("_rid", F.monotonically_increasing_id()), "positions")
     counts = (tagged.groupBy(*keys, "_part")
               .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_cnt")))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(

@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +71,16 @@ def run_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back with its own schema.
+
+    What is read twice is then computed once, and a lost executor costs a reread.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -99,8 +99,9 @@ def ndjson_batch_counts(spark, batch_path: str) -> DataFrame:
 
 def ingest_audit(bronze: DataFrame, batch_day: dt.date) -> DataFrame:
     """Per platform: the day's batch size, how many load, and bronze's total after the day."""
-    start = F.lit(dt.datetime.combine(batch_day, dt.time())).cast("timestamp")
-    end = F.lit(dt.datetime.combine(batch_day + dt.timedelta(days=1), dt.time())).cast("timestamp")
+    midnight = dt.time(tzinfo=dt.UTC)
+    start = F.lit(dt.datetime.combine(batch_day, midnight)).cast("timestamp")
+    end = F.lit(dt.datetime.combine(batch_day + dt.timedelta(days=1), midnight)).cast("timestamp")
     in_batch = (F.col("ingested_at") >= start) & (F.col("ingested_at") < end)
     ok = is_json_object("raw_response")
     return bronze.groupBy(F.lower("platform").alias("platform")).agg(
