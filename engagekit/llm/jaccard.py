@@ -2,10 +2,11 @@
 
 Two such sets share one of the rarest quarter of their shingles, so documents meet in the
 cells of those shingles only. Cells compare count vectors: the summed minima of the counts
-per hash group bound the overlap, and an R-tree over the vectors serves large cells. What
-the bound leaves is verified on the shingles themselves. Every cell is first compared with
-one of its sets, which joins groups of copies along a star; after that only sets of
-different groups are compared, so a group of copies never becomes all its pairs.
+per hash group bound the overlap, and an R-tree over the vectors serves large cells. A finer
+vector, of which only odd and even are kept, then bounds how many shingles differ, and what
+is left is verified on the shingles themselves. Every cell is first compared with one of its
+sets, which joins groups of copies along a star; after that only sets of different groups
+are compared, so a group of copies never becomes all its pairs.
 """
 
 from __future__ import annotations
@@ -47,10 +48,10 @@ def _set_id(members: np.ndarray) -> int:
 
 
 def _group_counts(members: np.ndarray) -> np.ndarray:
-    """How many members fall into each hash group."""
+    """How many members fall into each hash group; a byte holds the few that share one."""
     bits = max(LEAST_GROUPS.bit_length() - 1, (len(members) // 4).bit_length())
     groups = (members >> np.uint64(64 - bits)).astype(np.int64)
-    return np.bincount(groups, minlength=1 << bits).astype(np.uint16)
+    return np.bincount(groups, minlength=1 << bits).astype(np.uint8)
 
 
 def _fold(counts: np.ndarray, groups: int) -> np.ndarray:
@@ -58,6 +59,22 @@ def _fold(counts: np.ndarray, groups: int) -> np.ndarray:
     return counts if len(counts) == groups else counts.reshape(groups, -1).sum(1, dtype=np.uint32)
 
 
+def _parity(members: np.ndarray) -> bytes:
+    """Which of two to four times as many groups as members hold an odd number of them."""
+    bits = max(3, (2 * len(members)).bit_length())
+    groups = (members >> np.uint64(64 - bits)).astype(np.int64)
+    return np.packbits(np.bincount(groups, minlength=1 << bits).astype(np.uint8) & 1).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """In how many groups one set has an odd number of members and the other an even one.
+
+    Each such group has a member that only one set has.
+    """
+    a, b = (np.unpackbits(np.frombuffer(x, np.uint8)) for x in sorted((a, b), key=len))
+    return int((a ^ np.bitwise_xor.reduce(b.reshape(len(a), -1), axis=1)).sum())
+
+
 def _rarest(members: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The quarter of a set, and one more, that a similar set must share a member of."""
     take = len(members) - -(-3 * len(members) // 4) + 1
@@ -89,25 +106,27 @@ def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id, counts, keys); a text without words has no set_id."""
+    """(doc_id, n_shingles, set_id, counts, parity, keys); a text without words has no set_id."""
     shared = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
 
     def sign(batches):
         common, ranks = shared.value
         for batch in batches:
-            sizes, ids, counts, keys = [], [], [], []
+            sizes, ids, counts, parity, keys = [], [], [], [], []
             for members in map(shingles, hashed_texts(batch.column(1))):
                 sizes.append(len(members))
                 ids.append(_set_id(members) if len(members) else None)
                 counts.append(_group_counts(members).tobytes())
+                parity.append(_parity(members))
                 keys.append(_rarest(members, common, ranks) if len(members) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(counts, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "counts", "keys"])
+                 pa.array(counts, pa.binary()), pa.array(parity, pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "counts", "parity", "keys"])
 
     return stored(map_arrow(docs, sign, "doc_id long, n_shingles long, set_id long, "
-                                        "counts binary, keys array<long>"), "signatures")
+                                        "counts binary, parity binary, keys array<long>"), "signatures")
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
@@ -117,8 +136,8 @@ def _shared_shingles(sets: DataFrame) -> DataFrame:
     # of copies, so that each copy is compared with several others, not always the same one.
     flip = F.shiftleft(F.pmod(F.shiftright("key", 8), F.lit(PIVOTS)), 64 - PIVOTS.bit_length() + 1)
     pivots = stored(postings.groupBy("key").agg(
-        F.min(F.col("set_id").bitwiseXOR(flip)).alias("b"), F.min("set_id").alias("low"),
-        F.max("set_id").alias("high")).filter("low != high")
+        F.min(F.col("set_id").bitwiseXOR(flip)).alias("b"),
+        F.max(F.col("set_id").bitwiseXOR(flip)).alias("last")).filter("b != last")
         .select("key", F.col("b").bitwiseXOR(flip).alias("b")), "pivots")
     if pivots.count() > SENT_IDS:
         return postings.join(pivots, "key")
@@ -148,7 +167,7 @@ def _bounded(pairs: DataFrame) -> DataFrame:
             keep = []
             for a, b, size_a, size_b in zip(*(batch.column(c).to_pylist() for c in (
                     "counts_a", "counts_b", "n_a", "n_b"))):
-                a, b = np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16)
+                a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
                 groups = min(len(a), len(b))
                 keep.append(bool(may_link(_fold(a, groups)[None], _fold(b, groups)[None],
                                           size_a, size_b)[0]))
@@ -169,9 +188,25 @@ def _with_counts(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return near.join(side("a").drop("n_a"), "a")
 
 
+def _close(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) whose sets differ little enough by their parities."""
+    def side(x):
+        return points.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                             F.col("parity").alias(f"parity_{x}"))
+
+    def differ(batches):
+        for batch in batches:
+            keep = [7 * least_difference(a, b) <= n_a + n_b for a, b, n_a, n_b in zip(
+                *(batch.column(c).to_pylist() for c in ("parity_a", "parity_b", "n_a", "n_b")))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return map_arrow(stored(pairs.distinct(), "candidates").join(side("a"), "a").join(side("b"), "b"),
+                     differ, "a long, b long")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
     """The pairs whose shingle sets really reach the similarity."""
-    pairs = stored(pairs.distinct(), "candidates")
+    pairs = stored(pairs, "close-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
                     .join(owners, "set_id").select("set_id", F.col("owner").alias("doc_id")), "owners")
     ids = wanted.select("doc_id").distinct()
@@ -205,7 +240,7 @@ def _tree_pairs(cells: DataFrame, points: DataFrame) -> DataFrame:
                      "set_id", "root").join(points, "set_id"))
 
     def search(table: pa.Table) -> pa.Table:
-        counts = np.stack([_fold(np.frombuffer(c, np.uint16), LEAST_GROUPS).astype(np.uint32)
+        counts = np.stack([_fold(np.frombuffer(c, np.uint8), LEAST_GROUPS).astype(np.uint32)
                            for c in table["counts"].to_pylist()])
         tree = CountTree(counts, table["n_shingles"].to_numpy())
         a, b = tree.pairs(table["root"].to_numpy())
@@ -226,20 +261,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = _signatures(docs)
     sets = rows.filter("set_id IS NOT NULL")
     owners = sets.groupBy("set_id").agg(F.min("doc_id").alias("owner"))
-    points = stored(sets.select("set_id", "n_shingles", "counts").dropDuplicates(["set_id"]), "points")
+    points = stored(sets.select("set_id", "n_shingles", "counts", "parity").dropDuplicates(["set_id"]),
+                    "points")
     shared = stored(_shared_shingles(sets.select("set_id", F.col("n_shingles").alias("n_a"), "keys"))
                     .distinct(), "shared-shingles")
 
     stars = shared.filter("set_id != b").select(F.col("set_id").alias("a"), "n_a", "b").distinct()
-    links = _verified(_bounded(_with_counts(stars, points)), docs, owners)
+    links = _verified(_close(_bounded(_with_counts(stars, points)), points), docs, owners)
 
-    roots = components(links)
-    cells = (shared.select("key", "set_id", "n_a").join(roots.withColumnRenamed("node", "set_id"),
-                                                        "set_id", "left")
+    roots = components(links).withColumnRenamed("node", "set_id")
+    cells = (shared.select("key", "set_id", "n_a")
+             .join(F.broadcast(roots) if roots.count() <= SENT_IDS else roots, "set_id", "left")
              .withColumn("root", F.coalesce("root", "set_id")))
+    # A passage gives many cells of the same sets; one of them is enough.
     mixed_cells = (cells.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"),
-                                            F.max("root").alias("high"))
-                   .filter("low != high").select("key", "size"))
+                                            F.max("root").alias("high"), F.bit_xor("set_id").alias("sets"))
+                   .filter("low != high").groupBy("size", "low", "high", "sets")
+                   .agg(F.min("key").alias("key")).select("key", "size"))
     cells = stored(cells.join(mixed_cells, "key"), "cells")
     small = cells.filter(F.col("size") <= SMALL_CELL)
     other = small.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"),
@@ -250,8 +288,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("a", "n_a", "b").distinct())
     rest = _bounded(_with_counts(near, points)).unionAll(
         _tree_pairs(cells.filter(F.col("size") > SMALL_CELL).drop("n_a"), points))
-    more = _verified(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                     docs, owners)
+    more = _verified(_close(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
+                            points), docs, owners)
 
     roots = components(links.unionAll(more))
     grouped = (rows.select("doc_id", "n_shingles", "set_id")

@@ -142,6 +142,19 @@ def test_count_tree_finds_every_pair_that_may_link():
     assert {(max(p), min(p)) for p in zip(a.tolist(), b.tolist())} == expected and expected
 
 
+def test_parities_never_exceed_the_true_difference():
+    rng = np.random.default_rng(7)
+    for size in (1, 3, 40, 700):
+        a = rng.integers(0, 2**64, size, dtype=np.uint64)
+        for kept in (size, size - size // 4, size // 2):
+            b = np.concatenate([a[:kept], rng.integers(0, 2**64, size // 5, dtype=np.uint64)])
+            true = size - kept + size // 5
+            least = jaccard.least_difference(jaccard._parity(a), jaccard._parity(b))
+            assert least <= true
+            if size == 700 and kept > size // 2:      # close sets are told apart well
+                assert least >= 0.75 * true
+
+
 def test_scores_match_unigram_base_and_beat_it(spark, words):
     rng = random.Random(6)
     phrases = [rng.choices(words, k=6) for _ in range(30)]
