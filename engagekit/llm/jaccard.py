@@ -230,6 +230,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame
                   .filter(100 * shared >= 75 * union).select("a", "b"), "links")
 
 
+def close_by_parity(parity: list[bytes], sizes: np.ndarray, a: np.ndarray,
+                    b: np.ndarray) -> np.ndarray:
+    """Which index pairs (a, b), of sizes within 3 : 4, differ little enough by their parities."""
+    lengths = np.array([len(p) for p in parity])
+    least, keep = np.minimum(lengths[a], lengths[b]), np.zeros(len(a), bool)
+    for length in np.unique(least):
+        at = np.flatnonzero(least == length)
+        rows = np.unique(np.concatenate([a[at], b[at]]))
+        # Vectors twice as long are folded by pairs of neighbouring groups.
+        bits = [np.unpackbits(np.frombuffer(parity[i], np.uint8)).reshape(8 * length, -1) for i in rows]
+        table = np.packbits(np.stack([np.bitwise_xor.reduce(x, axis=1) for x in bits]), axis=1)
+        for part in np.array_split(at, len(at) * int(length) // (1 << 24) + 1):
+            differ = np.bitwise_count(table[np.searchsorted(rows, a[part])]
+                                      ^ table[np.searchsorted(rows, b[part])]).sum(1, dtype=np.int64)
+            keep[part] = 7 * differ <= sizes[a[part]] + sizes[b[part]]
+    return keep
+
+
 def _tree_pairs(cells: DataFrame, points: DataFrame) -> DataFrame:
     """Pairs of different groups within large cells (key, size, set_id, root)."""
     blocks = F.ceil(F.col("size") / TREE_SETS).cast("int")
@@ -242,9 +260,10 @@ def _tree_pairs(cells: DataFrame, points: DataFrame) -> DataFrame:
     def search(table: pa.Table) -> pa.Table:
         counts = np.stack([_fold(np.frombuffer(c, np.uint8), LEAST_GROUPS).astype(np.uint32)
                            for c in table["counts"].to_pylist()])
-        tree = CountTree(counts, table["n_shingles"].to_numpy())
-        a, b = tree.pairs(table["root"].to_numpy())
-        ids = table["set_id"].to_numpy()
+        sizes, ids = table["n_shingles"].to_numpy(), table["set_id"].to_numpy()
+        a, b = CountTree(counts, sizes).pairs(table["root"].to_numpy())
+        close = close_by_parity(table["parity"].to_pylist(), sizes, a, b)
+        a, b = a[close], b[close]
         return pa.table({"a": ids[a], "b": ids[b]})
 
     return tasks.groupBy("key", "i", "j").applyInArrow(search, "a long, b long")

@@ -155,6 +155,22 @@ def test_parities_never_exceed_the_true_difference():
                 assert least >= 0.75 * true
 
 
+def test_parities_of_many_pairs_match_one_by_one():
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 2**64, 400, dtype=np.uint64)
+    sets = [np.concatenate([base[:n], rng.integers(0, 2**64, n // 9, dtype=np.uint64)])
+            for n in rng.integers(200, 400, 40)]
+    parity, sizes = [jaccard._parity(x) for x in sets], np.array([len(x) for x in sets])
+    a, b = np.triu_indices(40, 1)
+    near = 4 * np.minimum(sizes[a], sizes[b]) >= 3 * np.maximum(sizes[a], sizes[b])
+    a, b = a[near], b[near]
+    expected = [7 * jaccard.least_difference(parity[i], parity[j]) <= sizes[i] + sizes[j]
+                for i, j in zip(a, b)]
+    assert jaccard.close_by_parity(parity, sizes, a, b).tolist() == expected
+    assert 0 < sum(expected) < len(expected)
+    assert not len(jaccard.close_by_parity(parity, sizes, a[:0], b[:0]))
+
+
 def test_scores_match_unigram_base_and_beat_it(spark, words):
     rng = random.Random(6)
     phrases = [rng.choices(words, k=6) for _ in range(30)]
