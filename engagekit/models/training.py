@@ -3,9 +3,9 @@
 * The global model is an MLlib random forest over every training row.
 * Each brand with at least ``MIN_ROWS`` rows gets its own forest. Brands are
   trained in parallel, one task per brand (``applyInPandas``), and the fitted
-  trees are stored as a node table. A brand larger than ``TASK_ROW_BUDGET``
-  rows is trained with MLlib instead, so no task has to hold an oversized
-  brand.
+  trees are stored as a node table. A forest is fitted on about ``FIT_ROWS``
+  rows at most, chosen by a hash of their content, so no task has to hold an
+  oversized brand and every brand gets the same learner.
 * A registry table records every model: tier, tenant, rows used, time, location.
 * Ideas are routed to their brand's model, else the global one, else none.
   Brand models score through a cogroup salted on the idea id, so a brand
@@ -21,11 +21,12 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from engagekit.functions import numeric
 from engagekit.models.forest import NODE_COLUMNS, fit_forest, predict_forest
 from engagekit.operators.features import FEATURE_ORDER
 
@@ -34,7 +35,10 @@ MIN_ROWS = 5
 N_TREES = 100
 MAX_DEPTH = 6
 SEED = 42
-TASK_ROW_BUDGET = 2_000_000
+#: Labelled rows that one brand's forest is fitted on, about; smaller brands use all of theirs.
+FIT_ROWS = 200_000
+#: Rows per partition of the global fit.
+GLOBAL_PARTITION_ROWS = 100_000
 SCORE_SALTS = 8
 
 NODE_SCHEMA = StructType([
@@ -51,20 +55,17 @@ KEY_COLUMNS = ["client_id", "brand_id", "platform", "platform_id", "published_at
 
 
 def model_inputs(training: DataFrame) -> DataFrame:
-    """Training rows with nulls in features and label read as 0."""
+    """Training rows with nulls in features, and labels that are no finite number, read as 0."""
     return training.select(
         *KEY_COLUMNS,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURE_ORDER],
-        F.coalesce(F.col("label_engagement_rate"), F.lit(0.0)).alias("label"))
+        F.coalesce(numeric.finite_or_null("label_engagement_rate"), F.lit(0.0)).alias("label"))
 
 
 def trainable_brands(training: DataFrame) -> DataFrame:
-    """Brands with at least MIN_ROWS training rows, if the whole set has MIN_ROWS rows."""
-    counts = training.groupBy(*BRAND).agg(F.count(F.lit(1)).alias("n_rows"))
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .where((F.col("n_rows") >= MIN_ROWS) & (F.col("_total") >= MIN_ROWS))
-            .drop("_total"))
+    """Brands with at least MIN_ROWS rows in ``training``, which needs only the brand columns."""
+    return (training.groupBy(*BRAND).agg(F.count(F.lit(1)).alias("n_rows"))
+            .where(F.col("n_rows") >= MIN_ROWS))
 
 
 def global_row_count(training: DataFrame) -> DataFrame:
@@ -79,7 +80,14 @@ def _global_pipeline() -> Pipeline:
 
 
 def fit_global(inputs: DataFrame) -> PipelineModel:
-    return _global_pipeline().fit(inputs)
+    """Fit one forest on all rows.
+
+    Bootstrap draws depend on where a row stands, so rows are laid out by their content
+    alone: the same rows give the same model whatever the session's shuffle settings are.
+    """
+    parts = -(-inputs.count() // GLOBAL_PARTITION_ROWS)
+    laid_out = inputs.repartition(max(1, parts), *inputs.columns)
+    return _global_pipeline().fit(laid_out.sortWithinPartitions(*inputs.columns))
 
 
 def _train_brand(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -94,16 +102,20 @@ def _train_brand(pdf: pd.DataFrame) -> pd.DataFrame:
     return nodes[["client_id", "brand_id", *NODE_COLUMNS]]
 
 
+def fit_rows(inputs: DataFrame, trainable: DataFrame) -> DataFrame:
+    """The rows that brand forests are fitted on: all of a brand's, or about FIT_ROWS of them."""
+    chosen = F.pmod(F.xxhash64(*inputs.columns), F.col("n_rows")) < FIT_ROWS
+    return inputs.join(trainable.select(*BRAND, "n_rows"), BRAND).where(chosen).drop("n_rows")
+
+
 def fit_brand_forests(inputs: DataFrame, trainable: DataFrame) -> DataFrame:
-    """Node tables of every trainable brand within the task budget, one task per brand."""
-    small = trainable.where(F.col("n_rows") <= TASK_ROW_BUDGET).select(*BRAND)
-    rows = inputs.join(small, BRAND, "left_semi")
+    """Node tables of every trainable brand."""
     # Fitting is CPU-heavy per brand while the rows are few bytes: an explicit
     # partition count keeps adaptive execution from packing all brands into
     # one task. groupBy on the same keys reuses this partitioning.
-    spark = inputs.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, small.count())
-    return rows.repartition(n, *BRAND).groupBy(*BRAND).applyInPandas(_train_brand, NODE_SCHEMA)
+    n = 4 * inputs.sparkSession.sparkContext.defaultParallelism
+    return (fit_rows(inputs, trainable).repartition(n, *BRAND).groupBy(*BRAND)
+            .applyInPandas(_train_brand, NODE_SCHEMA))
 
 
 def _score_brand(key, ideas: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
@@ -141,9 +153,7 @@ def registry_rows(spark: SparkSession, trainable: DataFrame, total_rows: int,
     brands = trainable.select(
         F.lit("brand").alias("tier"), *BRAND, F.col("n_rows").cast("bigint"),
         F.lit(trained_at).cast("timestamp").alias("trained_at"),
-        F.when(F.col("n_rows") <= TASK_ROW_BUDGET, F.lit(f"{location}/brand_nodes"))
-        .otherwise(F.concat(F.lit(f"{location}/brand_mllib/"), F.col("client_id"), F.lit("/"),
-                            F.col("brand_id"))).alias("location"))
+        F.lit(f"{location}/brand_nodes").alias("location"))
     if total_rows < MIN_ROWS:
         return brands
     glob = spark.createDataFrame(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.operators import features as feat
 from engagekit.operators import reports
-from engagekit.session import ensure_utc, work_path
+from engagekit.session import ensure_utc, run_path
 from engagekit.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def read_ideas(spark, tables_dir):
     """Validate the upload, write rejected ideas with their reason to quarantine."""
     ensure_utc(spark)
     accepted, rejected = feat.validate_ideas(read_table(spark, tables_dir, "ideas"))
-    rejected.write.mode("overwrite").parquet(work_path(spark, "quarantine", "ideas"))
+    rejected.write.parquet(run_path(spark, "quarantined-ideas"))
     return accepted
 
 

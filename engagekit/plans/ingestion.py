@@ -68,7 +68,7 @@ def instagram_reels(spark, tables_dir):
 
 
 def sync_landed_pages(spark, tables_dir, dry_run: bool = False):
-    """Envelope rows for every active connection, appended to a bronze table.
+    """Envelope rows for every active connection, written to a new bronze table.
 
     The rows are returned as written, and the records per platform are written
     beside them as the sync report; a dry run returns the rows without writing.
@@ -80,7 +80,7 @@ def sync_landed_pages(spark, tables_dir, dry_run: bool = False):
     target = run_path(spark, "sync")
     stamped = envelopes.withColumn("ingested_at", F.current_timestamp())
     stamped.write.mode("append").partitionBy("platform").parquet(f"{target}/bronze")
-    written = spark.read.parquet(f"{target}/bronze")
+    written = spark.read.schema(stamped.schema).parquet(f"{target}/bronze")
     B.sync_counts(written).write.mode("overwrite").parquet(f"{target}/report")
     return written.select(*B.SYNC_COLUMNS)
 
@@ -95,10 +95,13 @@ def load_instagram_scrape(spark, tables_dir, dry_run: bool = False):
     return spark.read.parquet(target).select(*rows.columns)
 
 
-def load_bronze(spark, tables_dir):
-    """Validate envelope records, quarantine rejects, append the rest to bronze."""
+def load_bronze(spark, tables_dir, target: str | None = None):
+    """Validate envelope records, quarantine rejects, append the rest to bronze.
+
+    ``target`` holds both tables; a new folder unless given. Returns all of bronze.
+    """
     accepted, rejected = B.validate_envelopes(_bronze(spark, tables_dir))
-    target = run_path(spark, "bronze")
+    target = target or run_path(spark, "bronze")
     B.append_bronze(accepted, f"{target}/bronze", rejected, f"{target}/quarantine")
     return B.read_bronze(spark, f"{target}/bronze")
 
@@ -126,27 +129,31 @@ def ingest_audit(spark, tables_dir, batch_day: dt.date = AUDIT_DAY, dry_run: boo
 def canonical_performance(spark, tables_dir):
     """Silver from bronze, written partitioned by client and read back."""
     target = run_path(spark, "silver")
-    silver.write_silver(silver.canonical_performance(_bronze(spark, tables_dir)), target)
-    return spark.read.parquet(target).select(
+    current = silver.canonical_performance(_bronze(spark, tables_dir))
+    silver.write_silver(current, target)
+    return spark.read.schema(current.schema).parquet(target).select(
         *silver.SILVER_KEY, "source_endpoint", "ingested_at", "raw_views", "raw_likes",
         "raw_comments", "raw_shares", "total_engagement", "engagement_rate_pct",
         "content_title", "published_at", "duration_seconds")
 
 
-def refresh_gold_tables(post_stats: DataFrame, gold_path: str, training_path: str) -> None:
-    """Overwrite the posting-time insights table, then the training table."""
-    (reports.time_insights(post_stats).write.mode("overwrite")
-     .partitionBy("client_id").parquet(gold_path))
-    (feat.training_dataset(post_stats).write.mode("overwrite")
-     .partitionBy("client_id").parquet(training_path))
+def refresh_gold_tables(post_stats: DataFrame, gold_path: str,
+                        training_path: str) -> tuple[DataFrame, DataFrame]:
+    """Overwrite the posting-time insights table, then the training table; returns both."""
+    def replaced(table: DataFrame, path: str) -> DataFrame:
+        table.write.mode("overwrite").partitionBy("client_id").parquet(path)
+        return table.sparkSession.read.schema(table.schema).parquet(path)
+
+    return (replaced(reports.time_insights(post_stats), gold_path),
+            replaced(feat.training_dataset(post_stats), training_path))
 
 
-def refresh_gold(spark, tables_dir):
-    """Rebuild gold insights and the training table in full; return the gold rows."""
+def refresh_gold(spark, tables_dir, target: str | None = None):
+    """Rebuild gold insights and the training table under ``target``; return the gold rows."""
     ensure_utc(spark)
-    target = run_path(spark, "gold")
-    refresh_gold_tables(read_table(spark, tables_dir, "post_stats"), f"{target}/time_insights",
-                        f"{target}/training")
-    return spark.read.parquet(f"{target}/time_insights").select(
+    target = target or run_path(spark, "gold")
+    gold, _ = refresh_gold_tables(read_table(spark, tables_dir, "post_stats"),
+                                  f"{target}/time_insights", f"{target}/training")
+    return gold.select(
         "client_id", "brand_id", "platform", "day_of_week", "hour_of_day",
         "avg_engagement_rate", "avg_views", "post_count")

@@ -1,4 +1,8 @@
-"""Model jobs: training, registry, routing, status and model-based idea scoring."""
+"""Model jobs: training, registry, routing, status and model-based idea scoring.
+
+Jobs that use models take ``registry``, the registry folder of an earlier training run
+(``train_models`` writes it to ``<location>/registry``), so they need not train again.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,9 @@ from pyspark.ml import PipelineModel
 from engagekit.models import training as T
 from engagekit.operators import features as feat
 from engagekit.operators import scoring
-from engagekit.plans.features import _silver, accepted_ideas
+from engagekit.plans.features import _silver, read_ideas
 from engagekit.plans.ingestion import refresh_gold_tables
-from engagekit.session import ensure_utc, run_path, ship_package, work_path
+from engagekit.session import ensure_utc, run_path, ship_package
 from engagekit.sources.tables import read_table
 
 
@@ -23,29 +27,42 @@ def _training_table(spark: SparkSession, tables_dir: str, location: str) -> Data
     Model fits then read a short lineage, and always train after gold is rebuilt.
     """
     ship_package(spark)
-    refresh_gold_tables(_silver(spark, tables_dir), f"{location}/gold",
-                        f"{location}/training")
-    return spark.read.parquet(f"{location}/training")
+    _, training = refresh_gold_tables(_silver(spark, tables_dir), f"{location}/gold",
+                                      f"{location}/training")
+    return training
+
+
+def _dated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The brand of each training row: every dated post gives one."""
+    return _silver(spark, tables_dir).where(F.col("published_at").isNotNull()).select(*T.BRAND)
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(T.REGISTRY_SCHEMA).parquet(path)
 
 
-def _planned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    training = feat.training_dataset(_silver(spark, tables_dir))
-    return T.planned_registry(T.trainable_brands(training), training,
-                              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+def _registry(spark: SparkSession, tables_dir: str, path: str | None) -> DataFrame:
+    """The registry at ``path``, or the one that training on the tables would write."""
+    if path:
+        return read_registry(spark, path)
+    posts = _dated_posts(spark, tables_dir)
+    return T.planned_registry(T.trainable_brands(posts), posts, dt.datetime.now(dt.UTC))
 
 
 def trainable_brands(spark, tables_dir):
-    return T.trainable_brands(feat.training_dataset(_silver(spark, tables_dir)))
+    return T.trainable_brands(_dated_posts(spark, tables_dir))
 
 
-def model_status(spark, tables_dir):
+def model_status(spark, tables_dir, registry: str | None = None):
     ensure_utc(spark)
-    return T.model_status(read_table(spark, tables_dir, "brands"), _planned(spark, tables_dir))
+    return T.model_status(read_table(spark, tables_dir, "brands"),
+                          _registry(spark, tables_dir, registry))
 
 
-def route_model(spark, tables_dir):
+def route_model(spark, tables_dir, registry: str | None = None):
     ensure_utc(spark)
-    routed = T.route_model(read_table(spark, tables_dir, "ideas"), _planned(spark, tables_dir))
+    routed = T.route_model(read_table(spark, tables_dir, "ideas"),
+                           _registry(spark, tables_dir, registry))
     return routed.select("idea_id", "model_tier",
                          F.when(F.col("model_tier") == "brand", F.col("model_client_id"))
                          .alias("model_client_id"),
@@ -53,26 +70,12 @@ def route_model(spark, tables_dir):
                          .alias("model_brand_id"))
 
 
-def _fit_brands(spark: SparkSession, inputs: DataFrame, training: DataFrame,
-                location: str) -> DataFrame:
-    """Fit every trainable brand's model under ``location``; returns the trainable brands.
-
-    Brands within the task row budget are fitted one per task into a node
-    table; each larger brand is fitted with MLlib across the cluster. Those
-    are few by construction: each holds more than the budget of rows.
-    """
-    trainable = T.trainable_brands(training)
-    trainable.write.mode("overwrite").parquet(f"{location}/trainable")
-    trainable = spark.read.parquet(f"{location}/trainable")
+def _fit_brands(inputs: DataFrame, location: str) -> DataFrame:
+    """Fit every trainable brand's forest under ``location``; returns the rows used by each."""
+    trainable = T.trainable_brands(inputs)
     T.fit_brand_forests(inputs, trainable).write.mode("overwrite").parquet(
         f"{location}/brand_nodes")
-    oversized = trainable.where(F.col("n_rows") > T.TASK_ROW_BUDGET).collect()
-    for row in oversized:
-        rows = inputs.where((F.col("client_id") == row.client_id)
-                            & (F.col("brand_id") == row.brand_id))
-        T.fit_global(rows).write().overwrite().save(
-            f"{location}/brand_mllib/{row.client_id}/{row.brand_id}")
-    return trainable
+    return T.fit_rows(inputs, trainable).groupBy(*T.BRAND).agg(F.count("*").alias("n_rows"))
 
 
 def train_models(spark: SparkSession, training: DataFrame, location: str) -> DataFrame:
@@ -81,59 +84,45 @@ def train_models(spark: SparkSession, training: DataFrame, location: str) -> Dat
     Returns the registry rows as written.
     """
     inputs = T.model_inputs(training)
-    trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    trained_at = dt.datetime.now(dt.UTC)
     total = training.count()
     if total >= T.MIN_ROWS:
         T.fit_global(inputs).write().overwrite().save(f"{location}/global")
-    trainable = _fit_brands(spark, inputs, training, location)
-    T.registry_rows(spark, trainable, total, trained_at, location).write.mode(
+    used = _fit_brands(inputs, location)
+    T.registry_rows(spark, used, total, trained_at, location).write.mode(
         "overwrite").parquet(f"{location}/registry")
-    return spark.read.parquet(f"{location}/registry")
+    return read_registry(spark, f"{location}/registry")
 
 
 def predict_with_registry(spark: SparkSession, rows: DataFrame, registry: DataFrame) -> DataFrame:
     """(row_id, prediction) for routed rows, each scored by the model the registry names.
 
-    ``rows`` carry row_id, model_tier, client_id, brand_id and the 27 features.
-    Brand forests stored as node tables are scored together in one salted
-    cogroup; a brand trained with MLlib (above the task row budget) and the
-    global model are loaded from their registry locations. Those locations
-    are few: one per MLlib-trained brand, each holding millions of rows.
+    ``rows`` carry row_id, model_tier, client_id, brand_id and the 27 features. Brand
+    forests are scored together in one salted cogroup; a registry names one node table
+    for each training run.
     """
     brand_reg = registry.where(F.col("tier") == "brand")
-    is_nodes = F.col("location").endswith("/brand_nodes")
-    node_paths = [r.location for r in
-                  brand_reg.where(is_nodes).select("location").distinct().collect()]
-    mllib_brands = brand_reg.where(~is_nodes).select(*T.BRAND, "location").collect()
-    features = ["row_id", *T.BRAND, *feat.FEATURE_ORDER]
-    brand_rows = rows.where(F.col("model_tier") == "brand")
+    node_paths = [r.location for r in brand_reg.select("location").distinct().collect()]
     preds = []
     if node_paths:
-        in_nodes = brand_rows.join(brand_reg.where(is_nodes).select(*T.BRAND), T.BRAND,
-                                   "left_semi")
-        nodes = spark.read.parquet(*node_paths)
-        preds.append(T.score_with_brand_forests(in_nodes.select(*features), nodes))
-    for model in mllib_brands:
-        mine = brand_rows.where((F.col("client_id") == model.client_id)
-                                & (F.col("brand_id") == model.brand_id))
-        preds.append(PipelineModel.load(model.location).transform(mine)
-                     .select("row_id", "prediction"))
+        brand_rows = rows.where(F.col("model_tier") == "brand").select(
+            "row_id", *T.BRAND, *feat.FEATURE_ORDER)
+        nodes = spark.read.schema(T.NODE_SCHEMA).parquet(*node_paths)
+        preds.append(T.score_with_brand_forests(brand_rows, nodes))
     global_loc = registry.where(F.col("tier") == "global").select("location").first()
-    global_rows = rows.where(F.col("model_tier") == "global")
     if global_loc is not None:
+        global_rows = rows.where(F.col("model_tier") == "global")
         preds.append(PipelineModel.load(global_loc.location).transform(global_rows)
                      .select("row_id", "prediction"))
     if not preds:
         return rows.select("row_id", F.lit(None).cast("double").alias("prediction")).limit(0)
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
-    return out
+    return preds[0] if len(preds) == 1 else preds[0].unionByName(preds[1])
 
 
-def train_engagement_models(spark, tables_dir):
+def train_engagement_models(spark, tables_dir, location: str | None = None):
+    """Train every model under ``location`` (a new folder unless given); returns the registry."""
     ensure_utc(spark)
-    location = run_path(spark, "models")
+    location = location or run_path(spark, "models")
     training = _training_table(spark, tables_dir, location)
     registry = train_models(spark, training, location)
     return registry.select("tier", "client_id", "brand_id", "n_rows", "trained_at")
@@ -149,11 +138,10 @@ def train_global(spark, tables_dir):
     if total < T.MIN_ROWS:
         return inputs.select(*T.KEY_COLUMNS, "label",
                              F.lit(None).cast("double").alias("prediction")).limit(0)
-    model = T.fit_global(inputs)
-    model.write().overwrite().save(f"{location}/global")
-    trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([("global", None, None, int(total), trained_at, f"{location}/global")],
-                          T.REGISTRY_SCHEMA).write.mode("overwrite").parquet(f"{location}/registry")
+    T.fit_global(inputs).write().overwrite().save(f"{location}/global")
+    spark.createDataFrame(
+        [("global", None, None, int(total), dt.datetime.now(dt.UTC), f"{location}/global")],
+        T.REGISTRY_SCHEMA).write.mode("overwrite").parquet(f"{location}/registry")
     return PipelineModel.load(f"{location}/global").transform(inputs).select(
         *T.KEY_COLUMNS, "label", "prediction")
 
@@ -164,34 +152,37 @@ def train_per_brand(spark, tables_dir):
     location = run_path(spark, "models")
     training = _training_table(spark, tables_dir, location)
     inputs = T.model_inputs(training)
-    trainable = _fit_brands(spark, inputs, training, location)
-    trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    T.registry_rows(spark, trainable, 0, trained_at, location).write.mode("overwrite").parquet(
-        f"{location}/registry")
-    registry = spark.read.parquet(f"{location}/registry")
-    rows = (inputs.join(trainable.select(*T.BRAND), T.BRAND, "left_semi")
+    used = _fit_brands(inputs, location)
+    T.registry_rows(spark, used, 0, dt.datetime.now(dt.UTC), location).write.mode(
+        "overwrite").parquet(f"{location}/registry")
+    registry = read_registry(spark, f"{location}/registry")
+    rows = (inputs.join(registry.select(*T.BRAND), T.BRAND, "left_semi")
             .withColumn("row_id", F.monotonically_increasing_id())
             .withColumn("model_tier", F.lit("brand")))
     rows.write.mode("overwrite").parquet(f"{location}/fitted_rows")
-    rows = spark.read.parquet(f"{location}/fitted_rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{location}/fitted_rows")
     preds = predict_with_registry(spark, rows, registry)
     return rows.join(preds, "row_id").select(*T.KEY_COLUMNS, "label", "prediction")
 
 
-def score_ideas_with_models(spark, tables_dir):
-    """Validate ideas, train and register models, route each idea and score it."""
+def score_ideas_with_models(spark, tables_dir, registry: str | None = None):
+    """Validate ideas, route each to its model in the registry and score it.
+
+    Without a ``registry`` folder the models are trained and registered first.
+    """
     ensure_utc(spark)
-    ideas = read_table(spark, tables_dir, "ideas")
-    accepted, rejected = feat.validate_ideas(ideas)
-    rejected.write.mode("overwrite").parquet(work_path(spark, "quarantine", "ideas"))
-    silver = _silver(spark, tables_dir)
-    location = run_path(spark, "models")
-    training = _training_table(spark, tables_dir, location)
-    registry = train_models(spark, training, location)
-    features = feat.idea_features(accepted, feat.history_context_with_all(silver))
-    routed = T.route_model(accepted.select("idea_id", *T.BRAND), registry)
+    accepted = read_ideas(spark, tables_dir)
+    ship_package(spark)
+    if registry:
+        models = read_registry(spark, registry)
+    else:
+        location = run_path(spark, "models")
+        models = train_models(spark, _training_table(spark, tables_dir, location), location)
+    features = feat.idea_features(accepted,
+                                  feat.history_context_with_all(_silver(spark, tables_dir)))
+    routed = T.route_model(accepted.select("idea_id", *T.BRAND), models)
     rows = routed.join(features, "idea_id").withColumn("row_id", F.col("idea_id"))
-    preds = predict_with_registry(spark, rows, registry)
+    preds = predict_with_registry(spark, rows, models)
     scored = (rows.select("idea_id", *T.BRAND, "model_tier", "row_id")
               .join(preds, "row_id", "left")
               .withColumnRenamed("prediction", "predicted_engagement"))

@@ -1,4 +1,8 @@
-"""Streaming jobs over the service's tables."""
+"""Streaming jobs over the service's tables.
+
+``root`` holds a stream's checkpoint and tables. Give the same folder again to go on where
+the last run stopped; without one a new stream starts.
+"""
 
 from __future__ import annotations
 
@@ -12,18 +16,18 @@ def _stream_source(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet*"
 
 
-def incremental_sync(spark, tables_dir):
+def incremental_sync(spark, tables_dir, root: str | None = None):
     ensure_utc(spark)
     out = sync.incremental_sync(spark, _stream_source(tables_dir, "bronze_posts"),
-                                run_path(spark, "incremental-sync"))
+                                root or run_path(spark, "incremental-sync"))
     return out.select(
         "client_id", "brand_id", "platform", "platform_id", "source_endpoint", "ingested_at",
         "raw_views", "raw_likes", "raw_comments", "raw_shares", "total_engagement",
         "engagement_rate_pct")
 
 
-def stream_landed_to_bronze(spark, tables_dir):
+def stream_landed_to_bronze(spark, tables_dir, root: str | None = None):
     ensure_utc(spark)
     return sync.stream_landed_to_bronze(spark, _stream_source(tables_dir, "landed_pages"),
                                         read_table(spark, tables_dir, "connections"),
-                                        run_path(spark, "landed-stream"))
+                                        root or run_path(spark, "landed-stream"))

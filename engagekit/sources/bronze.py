@@ -65,7 +65,7 @@ def append_bronze(accepted: DataFrame, bronze_path: str, rejected: DataFrame | N
 
 
 def read_bronze(spark, bronze_path: str) -> DataFrame:
-    return spark.read.parquet(bronze_path).select(*BRONZE_COLUMNS)
+    return spark.read.schema(envelope_schema()).parquet(bronze_path)
 
 
 def read_ndjson(spark, path: str) -> DataFrame:

@@ -103,16 +103,17 @@ def test_routing_and_status(spark):
     assert status == {"own": ("brand", 2), "new": ("global", 1)}
 
 
-def test_brand_above_row_budget_trains_with_mllib_and_scores(spark, scratch_dir, monkeypatch):
+def test_large_brand_gets_the_same_learner_on_a_bounded_choice_of_rows(
+        spark, scratch_dir, monkeypatch):
     from engagekit.plans import modeling
     ship_package(spark)
-    monkeypatch.setattr(T, "TASK_ROW_BUDGET", 50)
-    training = _training_frame(spark, {"small": 20, "large": 80, "four": 4})
+    monkeypatch.setattr(T, "FIT_ROWS", 50)
+    training = _training_frame(spark, {"small": 20, "large": 120, "four": 4})
     registry = modeling.train_models(spark, training, scratch_dir)
-    locations = {(r.tier, r.brand_id): r.location for r in registry.collect()}
-    assert locations[("brand", "small")].endswith("/brand_nodes")
-    assert "/brand_mllib/" in locations[("brand", "large")]
-    assert ("global", None) in locations and ("brand", "four") not in locations
+    models = {(r.tier, r.brand_id): r for r in registry.collect()}
+    assert set(models) == {("global", None), ("brand", "small"), ("brand", "large")}
+    assert models["brand", "small"].n_rows == 20
+    assert 25 <= models["brand", "large"].n_rows <= 75
     routed = T.route_model(
         training.select("client_id", "brand_id").distinct(), registry)
     tiers = {r.brand_id: r.model_tier for r in routed.collect()}
@@ -128,3 +129,19 @@ def test_brand_above_row_budget_trains_with_mllib_and_scores(spark, scratch_dir,
         fitted = np.array([r.prediction for r in mine])
         assert min(labels) - 1e-9 <= fitted.min() and fitted.max() <= max(labels) + 1e-9
         assert ((fitted - np.array(labels)) ** 2).mean() < np.var(labels)
+
+
+def test_global_model_does_not_depend_on_partitioning(spark):
+    inputs = T.model_inputs(_training_frame(spark, {"a": 60, "b": 40}))
+
+    def fitted(rows):
+        return [r.prediction for r in
+                T.fit_global(rows).transform(inputs).orderBy("platform_id").collect()]
+
+    assert np.allclose(fitted(inputs.repartition(7)), fitted(inputs.coalesce(1)), rtol=1e-9)
+
+
+def test_labels_that_are_no_number_count_as_zero(spark):
+    training = _training_frame(spark, {"a": 5}).withColumn(
+        "label_engagement_rate", F.lit(float("nan")))
+    assert {r.label for r in T.model_inputs(training).collect()} == {0.0}
