@@ -248,23 +248,50 @@ def close_by_parity(parity: list[bytes], sizes: np.ndarray, a: np.ndarray,
     return keep
 
 
+def meet_first(earlier: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which index pairs (a, b) have no cell in common among the ``earlier`` ones of each set."""
+    keys = earlier.flatten().to_numpy(zero_copy_only=False)
+    owner = np.repeat(np.arange(len(earlier)), np.diff(earlier.offsets.to_numpy()))
+    _, cell = np.unique(keys, return_inverse=True)
+    apart = np.ones(len(a), bool)
+    for start in range(0, int(cell.max(initial=-1)) + 1, 1024):
+        here = (cell >= start) & (cell < start + 1024)
+        table = np.zeros((len(earlier), 1024), bool)
+        table[owner[here], cell[here] - start] = True
+        table = np.packbits(table, axis=1)
+        left = np.flatnonzero(apart)
+        for part in np.array_split(left, len(left) // (1 << 17) + 1):
+            apart[part] = ~(table[a[part]] & table[b[part]]).any(1)
+    return apart
+
+
 def _tree_pairs(cells: DataFrame, points: DataFrame) -> DataFrame:
-    """Pairs of different groups within large cells (key, size, set_id, root)."""
+    """Pairs of different groups within large cells (key, size, set_id, root).
+
+    Similar sets meet in many cells; only the least of these gives the pair.
+    """
     blocks = F.ceil(F.col("size") / TREE_SETS).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+    met = cells.groupBy("set_id").agg(F.collect_list("key").alias("keys"))
     tasks = (cells.withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .join(points, "set_id").join(met, "set_id")
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "set_id", "root").join(points, "set_id"))
+                     "own", "set_id", "root", "n_shingles", "counts", "parity",
+                     F.filter("keys", lambda k: k < F.col("key")).alias("earlier")))
 
     def search(table: pa.Table) -> pa.Table:
         counts = np.stack([_fold(np.frombuffer(c, np.uint8), LEAST_GROUPS).astype(np.uint32)
                            for c in table["counts"].to_pylist()])
         sizes, ids = table["n_shingles"].to_numpy(), table["set_id"].to_numpy()
         a, b = CountTree(counts, sizes).pairs(table["root"].to_numpy())
+        if table["i"][0] != table["j"][0]:
+            own = table["own"].to_numpy()
+            a, b = a[own[a] != own[b]], b[own[a] != own[b]]
+        first = meet_first(pa.concat_arrays(table["earlier"].chunks), a, b)
+        a, b = a[first], b[first]
         close = close_by_parity(table["parity"].to_pylist(), sizes, a, b)
-        a, b = a[close], b[close]
-        return pa.table({"a": ids[a], "b": ids[b]})
+        return pa.table({"a": ids[a[close]], "b": ids[b[close]]})
 
     return tasks.groupBy("key", "i", "j").applyInArrow(search, "a long, b long")
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -105,7 +106,10 @@ def test_exact_duplicates_and_later_batches(spark):
     assert later[10].keep_id == 2 and not later[10].kept and later[11].kept
 
 
-def test_near_duplicates_match_brute_force(spark, words):
+@pytest.mark.parametrize("small_cell, tree_sets", [(32, 8192), (2, 4)])
+def test_near_duplicates_match_brute_force(spark, words, monkeypatch, small_cell, tree_sets):
+    monkeypatch.setattr(jaccard, "SMALL_CELL", small_cell)
+    monkeypatch.setattr(jaccard, "TREE_SETS", tree_sets)
     rng = random.Random(2)
     texts = [None, "", "one two", "ONE  two", "one two three"]
     for _ in range(12):
@@ -130,6 +134,15 @@ def test_near_duplicates_match_brute_force(spark, words):
         i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_pairs_come_from_the_first_cell_they_share():
+    rng = np.random.default_rng(5)
+    cells = [rng.choice(3000, rng.integers(0, 60), replace=False) for _ in range(80)]
+    a, b = (x.ravel() for x in np.meshgrid(np.arange(80), np.arange(80)))
+    found = jaccard.meet_first(pa.array([c.tolist() for c in cells], pa.list_(pa.int64())), a, b)
+    assert found.tolist() == [not set(cells[i]) & set(cells[j]) for i, j in zip(a, b)]
+    assert jaccard.meet_first(pa.array([[], []], pa.list_(pa.int64())), a[:1], b[:1]).all()
+
+
 def test_count_tree_finds_every_pair_that_may_link():
     rng = np.random.default_rng(4)
     base = rng.poisson(3, (10, 128))
