@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.components import components
@@ -30,6 +30,8 @@ RANKED_SHINGLES = 1 << 19
 PIVOTS = 8
 #: Cells up to this size are compared pair by pair, larger ones by the tree.
 SMALL_CELL = 32
+#: Cells by which a set knows partners it has met. Fewer repeat some pairs; none is lost.
+FIRST_CELLS = 32
 #: Sets compared by one tree; a larger cell is compared in blocks.
 TREE_SETS = 8192
 #: Ids and shingles up to this many are sent to every task; beyond it a shuffle joins them.
@@ -266,19 +268,14 @@ def meet_first(earlier: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarra
 
 
 def _tree_pairs(cells: DataFrame, points: DataFrame) -> DataFrame:
-    """Pairs of different groups within large cells (key, size, set_id, root).
-
-    Similar sets meet in many cells; only the least of these gives the pair.
-    """
+    """Pairs of different groups within large cells (key, size, set_id, root, earlier)."""
     blocks = F.ceil(F.col("size") / TREE_SETS).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    met = cells.groupBy("set_id").agg(F.collect_list("key").alias("keys"))
     tasks = (cells.withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .join(points, "set_id").join(met, "set_id")
+             .join(points, "set_id")
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "set_id", "root", "n_shingles", "counts", "parity",
-                     F.filter("keys", lambda k: k < F.col("key")).alias("earlier")))
+                     "own", "set_id", "root", "earlier", "n_shingles", "counts", "parity"))
 
     def search(table: pa.Table) -> pa.Table:
         counts = np.stack([_fold(np.frombuffer(c, np.uint8), LEAST_GROUPS).astype(np.uint32)
@@ -324,13 +321,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                             F.max("root").alias("high"), F.bit_xor("set_id").alias("sets"))
                    .filter("low != high").groupBy("size", "low", "high", "sets")
                    .agg(F.min("key").alias("key")).select("key", "size"))
-    cells = stored(cells.join(mixed_cells, "key"), "cells")
+    # Similar sets meet in many cells, and the first of these gives the pair. A set remembers
+    # its FIRST_CELLS least cells; sets that share one of them are not paired in later cells.
+    by_key = Window.partitionBy("set_id").orderBy("key")
+    first = F.when(F.col("place") <= FIRST_CELLS, F.col("key"))
+    cells = stored(cells.join(mixed_cells, "key").withColumn("place", F.row_number().over(by_key))
+                   .withColumn("earlier", F.collect_list(first).over(
+                       by_key.rowsBetween(Window.unboundedPreceding, -1))).drop("place"), "cells")
     small = cells.filter(F.col("size") <= SMALL_CELL)
     other = small.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"),
-                         F.col("n_a").alias("n_b"))
+                         F.col("n_a").alias("n_b"), F.col("earlier").alias("earlier_b"))
     near = (small.withColumnRenamed("set_id", "a").join(other, "key")
             .filter((F.col("a") < F.col("b")) & (F.col("root") != F.col("root_b"))
-                    & (4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")))
+                    & (4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b"))
+                    & ~F.arrays_overlap("earlier", "earlier_b"))
             .select("a", "n_a", "b").distinct())
     rest = _bounded(_with_counts(near, points)).unionAll(
         _tree_pairs(cells.filter(F.col("size") > SMALL_CELL).drop("n_a"), points))
