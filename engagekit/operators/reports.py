@@ -435,3 +435,26 @@ def brand_dashboard(silver: DataFrame) -> DataFrame:
             .select(*BRAND, "post_count", "avg_rate", "best_rate", "recent_avg_rate",
                     "health_change_pct", "total_views", "total_engagement", "total_earnings",
                     "last_post"))
+
+
+def hashtag_performance(silver: DataFrame) -> DataFrame:
+    """Per brand and hashtag: posts, views and mean rate, beside the brand's other posts' rate.
+
+    Hashtags are lower-cased and count once per post. The other posts' mean follows from the
+    brand's totals, so each post moves once per hashtag and never meets its brand's posts.
+    """
+    tags = F.array_distinct(F.transform(
+        F.regexp_extract_all(titles.clean_title("content_title"), F.lit(titles.HASHTAG), F.lit(0)),
+        lambda t: F.lower(F.substring(t, 2, 1 << 30))))
+    rate = numeric.finite_or_null("engagement_rate_pct")
+    posts = silver.select(*BRAND, "raw_views", rate.alias("_rate"), tags.alias("_tags"))
+    sums = [F.coalesce(F.sum("_rate"), F.lit(0.0)), F.count("_rate")]
+    brands = posts.groupBy(*BRAND).agg(sums[0].alias("_all_sum"), sums[1].alias("_all_n"))
+    tagged = (posts.withColumn("hashtag", F.explode("_tags")).groupBy(*BRAND, "hashtag")
+              .agg(F.count("*").alias("post_count"),
+                   F.coalesce(F.sum("raw_views"), F.lit(0)).alias("total_views"),
+                   F.avg("_rate").alias("avg_rate"), sums[0].alias("_sum"), sums[1].alias("_n")))
+    others = F.col("_all_n") - F.col("_n")
+    return tagged.join(brands, BRAND).select(
+        *BRAND, "hashtag", "post_count", "total_views", "avg_rate",
+        F.when(others > 0, (F.col("_all_sum") - F.col("_sum")) / others).alias("other_rate"))

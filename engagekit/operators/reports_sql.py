@@ -334,3 +334,18 @@ SELECT sn.client_id, sn.brand_id, sn.post_count, sn.avg_rate, sn.best_rate,
 FROM sn JOIN he USING (client_id, brand_id) JOIN kp USING (client_id, brand_id)
         JOIN ls USING (client_id, brand_id)
 """
+
+HASHTAG_PERFORMANCE_SQL = r"""
+WITH p AS (SELECT client_id, brand_id, raw_views,
+                  CASE WHEN isfinite(engagement_rate_pct) THEN engagement_rate_pct END AS rate,
+                  list_transform(regexp_extract_all(coalesce(content_title, ''), '#([\p{L}\p{N}_]+)', 1),
+                                 lambda x: lower(x)) AS tags
+           FROM post_stats),
+t AS (SELECT DISTINCT client_id, brand_id, unnest(tags) AS hashtag FROM p)
+SELECT client_id, brand_id, hashtag,
+       count(*) FILTER (list_contains(tags, hashtag)) AS post_count,
+       coalesce(sum(raw_views) FILTER (list_contains(tags, hashtag)), 0)::BIGINT AS total_views,
+       avg(rate) FILTER (list_contains(tags, hashtag)) AS avg_rate,
+       avg(rate) FILTER (NOT list_contains(tags, hashtag)) AS other_rate
+FROM t JOIN p USING (client_id, brand_id) GROUP BY ALL
+"""

@@ -160,3 +160,7 @@ def export_csv(spark, tables_dir, organization_id=HOT_ORGANISATION, brand_id="Al
     target = run_path(spark, "export-csv")
     csv_io.write_csv(rows, target)
     return csv_io.read_csv(spark, target, csv_io.SILVER_SCHEMA)
+
+
+def hashtag_performance(spark, tables_dir):
+    return reports.hashtag_performance(silver(spark, tables_dir))

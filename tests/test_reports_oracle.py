@@ -40,6 +40,7 @@ CASES = {
     "top_content": (R.top_content, Q.TOP_CONTENT_SQL),
     "brand_stats": (R.brand_stats, Q.BRAND_STATS_SQL),
     "brand_dashboard": (R.brand_dashboard, Q.BRAND_DASHBOARD_SQL),
+    "hashtag_performance": (R.hashtag_performance, Q.HASHTAG_PERFORMANCE_SQL),
 }
 
 
