@@ -1,12 +1,14 @@
 """Finding benchmark items inside training documents, edited copies included.
 
-Every stretch of an item contributes its rarest word n-gram in the corpus as a seed.
-Where a document holds a seed, the item is aligned with the passage around it
-(Smith-Waterman over words), so changed, added and missing words only lower the score.
+A document is aligned with an item (Smith-Waterman over words) where it holds a seed: a pair
+of neighbouring words of the item. Changed, added and missing words only lower the score. A
+score that counts leaves a number of pairs intact, so one pair fewer than that, the most
+frequent ones in the corpus, can be left out of the seeds without missing a copy.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 from engagekit.llm.storage import map_arrow
 from engagekit.llm.texthash import hashed_runs, hashed_texts, mixed
 
-SEED_WORDS = 3
-#: One seed is taken from each run of so many n-grams of an item.
-SEED_EVERY = 4
+#: Items of fewer words are not searched for.
+LEAST_WORDS = 3
+#: Items of up to so many words count only where all their words follow each other.
+EXACT_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Least alignment score, as a share of a perfect copy's.
 LEAST_SCORE = 0.6
@@ -27,13 +30,26 @@ LEAST_SCORE = 0.6
 BLOCK_BYTES = 32 << 20
 
 
-def _grams(words: np.ndarray) -> np.ndarray:
-    """The hash of the SEED_WORDS words from each position on."""
-    count = max(0, len(words) - SEED_WORDS + 1)
-    out = words[:count].copy()
-    for i in range(1, SEED_WORDS):
-        out = mixed(out + words[i:i + count] * np.uint64(2 * i + 1))
-    return out
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """The hash of each word with the one after it."""
+    return mixed(words[:-1] + words[1:] * np.uint64(3))
+
+
+def least_points(length: int) -> int:
+    """Points that an alignment with an item of ``length`` words needs to count."""
+    share = 1 if length <= EXACT_WORDS else LEAST_SCORE
+    return math.ceil(share * MATCH * length - 1e-9)
+
+
+def intact_seeds(length: int) -> tuple[bool, int]:
+    """Whether word pairs serve as seeds, and how many seeds any alignment that counts shares.
+
+    Between two matches that are no pair lies a penalty of at least one point, so m matches
+    with s points hold s - m - 1 pairs or more. Where that may be none, single words serve.
+    """
+    points = least_points(length)
+    pairs = points - length - 1
+    return (True, pairs) if pairs > 0 else (False, -(-points // MATCH))
 
 
 class Benchmark:
@@ -41,65 +57,78 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = items
-        grams = [(g, i, at) for i, (_, words) in enumerate(items)
-                 for at, g in enumerate(_grams(words).tolist())]
-        self.grams = np.array([g for g, _, _ in grams], np.uint64)
-        self.keys = np.unique(self.grams)
-        self.places = [(i, at) for _, i, at in grams]
-        self._index()
-
-    def _index(self) -> None:
+        self.pairs = [_pairs(words) for _, words in items]
+        self.seeds = [pairs if intact_seeds(len(words))[0] else words
+                      for (_, words), pairs in zip(items, self.pairs)]
+        self.single = any(not intact_seeds(len(words))[0] for _, words in items)
+        self._index(np.concatenate([np.empty(0, np.uint64), *self.seeds]))
+
+    def _index(self, seeds: np.ndarray) -> None:
+        self.keys = np.unique(seeds)
         self.bitmap = np.zeros(1 << 20, bool)
         self.bitmap[(self.keys >> np.uint64(44)).astype(np.int64)] = True
-        self.where = defaultdict(list)
-        wanted = set(self.keys.tolist())
-        for g, place in zip(self.grams.tolist(), self.places):
-            if g in wanted:
-                self.where[g].append(place)
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``words`` where a key begins, and the keys."""
-        grams = _grams(words)
+        """Positions in ``words`` where a key begins, and the keys' numbers."""
+        found = [self._lookup(_pairs(words))]
+        if self.single:
+            found.append(self._lookup(words))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def _lookup(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(self.bitmap[(grams >> np.uint64(44)).astype(np.int64)])
-        if not len(at) or not len(self.keys):
-            return at[:0], grams[:0]
-        found = np.minimum(np.searchsorted(self.keys, grams[at]), len(self.keys) - 1)
-        at = at[self.keys[found] == grams[at]]
-        return at, grams[at]
-
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep each item's rarest n-gram of every SEED_EVERY as seeds; earlier ones win ties."""
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for g, (item, at) in zip(self.grams.tolist(), self.places):
-            run = (item, at // SEED_EVERY)
-            best[run] = min(best.get(run, (1 << 62, 0, 0)), (counts.get(g, 0), at, g))
-        self.keys = np.unique(np.array([g for _, _, g in best.values()], np.uint64))
-        self._index()
+        if not len(at):
+            return at, at
+        key = np.minimum(np.searchsorted(self.keys, grams[at]), len(self.keys) - 1)
+        same = self.keys[key] == grams[at]
+        return at[same], key[same]
+
+    def drop_frequent(self, counts: np.ndarray) -> None:
+        """Leave out each item's most frequent seeds, as many as no copy can do with alone."""
+        kept, places = [np.empty(0, np.uint64)], []
+        for item, seeds in enumerate(self.seeds):
+            order = np.argsort(-counts[np.searchsorted(self.keys, seeds)], kind="stable")
+            order = order[intact_seeds(len(self.items[item][1]))[1] - 1:]
+            kept.append(seeds[order])
+            places += [(item, at) for at in order.tolist()]
+        kept = np.concatenate(kept)
+        self._index(kept)
+        self.where = defaultdict(list)
+        for key, place in zip(np.searchsorted(self.keys, kept).tolist(), places):
+            self.where[key].append(place)
 
     def found_in(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
         """(item id, score, first word, last word + 1) of each item that ``words`` holds."""
         starts = defaultdict(list)
-        for at, gram in zip(*(x.tolist() for x in self.hits(words))):
-            for item, place in self.where[gram]:
+        for at, key in zip(*(x.tolist() for x in self.hits(words))):
+            for item, place in self.where[key]:
                 starts[item].append(at - place)
         out = []
         for item, places in starts.items():
             item_id, target = self.items[item]
-            reach, best = len(target) // 2 + 4, (0.0, 0, 0)
+            points = least_points(len(target))
+            # More added words than this cost too many points.
+            reach, best = MATCH * len(target) - points, (0.0, 0, 0)
             places.sort()
             first = places[0]
             for place, after in zip(places, [*places[1:], None]):
                 if after is not None and after - place <= reach:
                     continue
                 low = max(0, first - reach)
-                high = place + len(target) + reach
-                score, begin, end = align(target, words[low:high])
-                best = max(best, (score, low + begin, low + end), key=lambda b: b[0])
+                passage = words[low:place + len(target) + reach]
+                if self._most_points(item, passage) >= points:
+                    score, begin, end = align(target, passage)
+                    best = max(best, (score, low + begin, low + end), key=lambda b: b[0])
                 first = after
-            if best[0] >= LEAST_SCORE:
+            if best[0] * MATCH * len(target) >= points - 1e-9:
                 out.append((item_id, *best))
         return out
 
+    def _most_points(self, item: int, passage: np.ndarray) -> int:
+        """A bound on the alignment's points: shared words and pairs, and one."""
+        return 1 + int(np.isin(self.items[item][1], passage).sum()
+                       + np.isin(self.pairs[item], _pairs(passage)).sum())
+
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment: its share of a perfect score, and the passage's range."""
@@ -134,22 +163,23 @@ def benchmark_blocks(docs: DataFrame, benchmark: DataFrame, text_col: str = "tex
         table = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         found = list(zip(table["item_id"].to_pylist(),
                          hashed_texts(table["text"].combine_chunks())))
-        part = Benchmark([(i, w) for i, w in found if len(w) >= SEED_WORDS])
+        part = Benchmark([(i, w) for i, w in found if len(w) >= LEAST_WORDS])
         shared = docs.sparkSession.sparkContext.broadcast(part)
 
         def count(batches, shared=shared):
             counts = np.zeros(len(shared.value.keys), np.int64)
             for batch in batches:
                 for _, words, _ in hashed_runs(batch.column(0)):
-                    _, grams = shared.value.hits(words)
-                    counts += np.bincount(np.searchsorted(shared.value.keys, grams),
-                                          minlength=len(counts))
+                    counts += np.bincount(shared.value.hits(words)[1], minlength=len(counts))
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["key", "n"])
 
         totals = (map_arrow(docs.select(F.col(text_col).alias("text")), count, "key long, n long")
-                  .groupBy("key").agg(F.sum("n").alias("n")).collect())    # one row per n-gram
-        part.keep_rarest({int(part.keys[r.key]): r.n for r in totals})
+                  .groupBy("key").agg(F.sum("n").alias("n")).collect())    # one row per seed
+        counts = np.zeros(len(part.keys), np.int64)
+        for row in totals:
+            counts[row.key] = row.n
+        part.drop_frequent(counts)
         yield part
 
 
@@ -157,9 +187,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                    text_col: str = "text") -> DataFrame:
     """(doc_id, item_id, score, first_word, end_word) of every benchmark item in a document.
 
-    A row needs a score of LEAST_SCORE; the range counts words of the text. Null and empty
-    texts hold nothing, items of fewer than SEED_WORDS words are not searched for, and
-    repeated rows give repeated results.
+    A row needs a score of LEAST_SCORE, or a perfect one for items of up to EXACT_WORDS words;
+    the range counts words of the text. Null and empty texts hold nothing, items of fewer than
+    LEAST_WORDS words are not searched for, and repeated rows give repeated results.
     """
     result = None
     for part in benchmark_blocks(docs, benchmark, text_col):

@@ -249,6 +249,38 @@ def test_benchmark_copies_and_edits_are_found(spark, words):
     assert {r.doc_id for r in decontam.drop_contaminated(docs, items).collect()} == {2, 3, 4}
 
 
+@pytest.mark.parametrize("full_copy", [False, True])
+def test_benchmark_copies_with_regular_edits_are_found(spark, words, full_copy):
+    rng = random.Random(12)
+    items = [rng.choices(words, k=rng.randint(15, 60)) for _ in range(40)]
+    def replaced(item, every):
+        return [w if (i + 1) % every else f"new{i}" for i, w in enumerate(item)]
+    def stretched(item):
+        return [w for i, pair in enumerate(zip(item[::2], item[1::2])) for w in (*pair, f"new{i}")]
+    copies = [edit for item in items for edit in (replaced(item, 5), replaced(item, 6), stretched(item))]
+    texts = [rng.choices(words, k=80) + copy + rng.choices(words, k=80) for copy in copies]
+    docs = frame(spark, map(" ".join, texts + items * full_copy))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)],
+                                      "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontam.find_benchmark(docs, benchmark).collect()}
+    expected = {(d, i) for d, text in enumerate(texts + items * full_copy)
+                for i, item in enumerate(items) if plain_score(item, text) >= 0.6}
+    assert found == expected and {(d, d // 3) for d in range(len(texts))} <= found
+
+
+def plain_score(item, text):
+    """The best local alignment of two word lists, as a share of a perfect copy's score."""
+    if sum(word in text for word in item) < 0.6 * len(item):
+        return 0
+    row, best = [0] * (len(text) + 1), 0
+    for word in item:
+        new = [0]
+        for j, other in enumerate(text):
+            new.append(max(0, row[j] + (2 if word == other else -1), row[j + 1] - 1, new[j] - 1))
+        row, best = new, max(best, *new)
+    return best / (2 * len(item))
+
+
 def test_quality_separates_held_out_texts(spark, words):
     rng = random.Random(9)
     def text(grade):
