@@ -1,4 +1,4 @@
-"""Licence texts by digest: a whole text or line is looked up among known licences.
+"""Licence texts by digest: a whole text, paragraph or line is looked up among known licences.
 
 Both sides are normalised alike (case, punctuation, copyright lines, equivalent
 spellings), so the lookup is an equality join on a digest and never compares texts.
@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm.licence_texts import LICENCES
+from engagekit.llm.licence_texts import LICENCES, long_licences
 
 #: Spellings that mean the same in licence texts, applied to normalised words.
 SPELLINGS = [("licence", "license"), ("licenced", "licensed"), ("sublicence", "sublicense"),
              ("organisation", "organization"), ("acknowledgement", "acknowledgment"),
              ("merchantibility", "merchantability"), ("noncommercial", "non commercial"),
-             ("copyright owner", "copyright holder"), ("version", "v")]
+             ("copyright owner", "copyright holder"), ("version", "v"), ("https", "http")]
+#: What separates paragraphs: lines with nothing but white space and comment marks.
+BLANK_LINES = r"\n[\s#*/;-]*\n"
 
 
 def normalised(text: Column) -> Column:
@@ -31,15 +33,15 @@ def normalised(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence, text) of the licences and notices that ship with the library."""
-    return spark.createDataFrame(LICENCES, "licence string, text string")
+    return spark.createDataFrame(LICENCES + long_licences(), "licence string, text string")
 
 
 def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Which known licence each text is, and which its lines name.
+    """Which known licence each text is, and which its lines and paragraphs name.
 
     Returns one row per input row: doc_id, whole_text (the licence that the entire text is,
-    else null), notices (sorted licences that single lines state) and has_licence. Null and
+    else null), notices (sorted licences that lines or paragraphs state) and has_licence. Null and
     empty texts match nothing. Of licences that are equal once normalised, the first by name
     counts.
     """
@@ -52,10 +54,13 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
     # other than those of a copyright line, which whole texts may have many of.
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"),
                        F.monotonically_increasing_id().alias("row"))
-    lines = F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike("(?i)licen[cs]e|spdx|terms"))
+    telling = "(?i)licen[cs]e|spdx|terms"
+    lines = F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(telling))
+    paragraphs = F.filter(F.split("text", BLANK_LINES),
+                          lambda x: x.contains("\n") & x.rlike(telling))
     units = rows.select("row", F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("text"))),
-        F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))
+        F.transform(F.concat(lines, paragraphs), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))
     ).alias("unit")).select("row", "unit.whole", normalised(F.col("unit.text")).alias("normal"))
     named = (units.filter((F.length("normal") > 0) & (F.length("normal") <= longest))
              .select("row", "whole", F.sha2("normal", 256).alias("digest"))

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -306,6 +307,30 @@ def test_licences_by_digest(spark):
     assert rows[2].notices == ["Apache-2.0"] and not rows[3].has_licence
 
 
+def test_long_licences_and_headers(spark):
+    files = Path(licences.__file__).with_name("licence_files")
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    whole = [(files / f"{name}.txt").read_text() for name in names]
+    apache = whole[0].split("END OF TERMS")[0].replace("\n", "\r\n")
+    header = """# Copyright 2020 Someone
+        #
+        # Licensed under the Apache License, Version 2.0 (the "License");
+        # you may not use this file except in compliance with the License."""
+    gnu = """/* A parser.
+         *
+         * This program is free software; you can redistribute it and/or modify
+         * it under the terms of the GNU General Public License as published by the Free
+         * Software Foundation; either version 2 of the License, or (at your option)
+         * any later version.
+         *
+         * This program is distributed in the hope that it will be useful. */"""
+    texts = [*whole, apache, header, gnu, "The terms\nof the licence\n\nare open."]
+    found = licences.find_licences(frame(spark, texts), licences.known_licences(spark))
+    rows = {r.doc_id: r for r in found.collect()}
+    assert [rows[i].whole_text for i in range(8)] == [*names, "Apache-2.0"]
+    assert [rows[i].notices for i in (8, 9, 10)] == [["Apache-2.0"], ["GPL-2.0"], []]
+
+
 def test_empty_tables(spark):
     empty = frame(spark, ODD).limit(0)
     assert tokens.count_tokens(empty, tokenizer("word_bpe_49k.json")).count() == 0
