@@ -13,14 +13,15 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.llm.storage import map_arrow
 from engagekit.llm.texthash import hashed_runs, hashed_texts, mixed
 
-#: Items of fewer words are not searched for.
-LEAST_WORDS = 3
+#: Scripts written without spaces between words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 #: Items of up to so many words count only where all their words follow each other.
 EXACT_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -30,6 +31,11 @@ LEAST_SCORE = 0.6
 BLOCK_BYTES = 32 << 20
 
 
+def _spread(texts: pa.Array) -> pa.Array:
+    """The texts with each character of an unspaced script as a word of its own."""
+    return pc.replace_substring_regex(texts.cast(pa.large_string()), UNSPACED, r" \1 ")
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     """The hash of each word with the one after it."""
     return mixed(words[:-1] + words[1:] * np.uint64(3))
@@ -162,14 +168,14 @@ def benchmark_blocks(docs: DataFrame, benchmark: DataFrame, text_col: str = "tex
     for block in range(blocks):
         table = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         found = list(zip(table["item_id"].to_pylist(),
-                         hashed_texts(table["text"].combine_chunks())))
-        part = Benchmark([(i, w) for i, w in found if len(w) >= LEAST_WORDS])
+                         hashed_texts(_spread(table["text"].combine_chunks()))))
+        part = Benchmark([(i, w) for i, w in found if len(w)])
         shared = docs.sparkSession.sparkContext.broadcast(part)
 
         def count(batches, shared=shared):
             counts = np.zeros(len(shared.value.keys), np.int64)
             for batch in batches:
-                for _, words, _ in hashed_runs(batch.column(0)):
+                for _, words, _ in hashed_runs(_spread(batch.column(0))):
                     counts += np.bincount(shared.value.hits(words)[1], minlength=len(counts))
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["key", "n"])
@@ -188,8 +194,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     """(doc_id, item_id, score, first_word, end_word) of every benchmark item in a document.
 
     A row needs a score of LEAST_SCORE, or a perfect one for items of up to EXACT_WORDS words;
-    the range counts words of the text. Null and empty texts hold nothing, items of fewer than
-    LEAST_WORDS words are not searched for, and repeated rows give repeated results.
+    the range counts words of the text. In scripts without spaces each character is a word.
+    Null and empty texts hold nothing, and repeated rows give repeated results.
     """
     result = None
     for part in benchmark_blocks(docs, benchmark, text_col):
@@ -198,7 +204,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         def search(batches, shared=shared):
             for batch in batches:
                 rows = [(doc, *hit) for doc, words in zip(batch.column(0).to_pylist(),
-                                                          hashed_texts(batch.column(1)))
+                                                          hashed_texts(_spread(batch.column(1))))
                         for hit in shared.value.found_in(words)]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
@@ -222,8 +228,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
 
         def clean(batches, shared=shared):
             for batch in batches:
+                texts = _spread(batch.column(at))
                 yield batch.filter(pa.array([not shared.value.found_in(w)
-                                             for w in hashed_texts(batch.column(at))], pa.bool_()))
+                                             for w in hashed_texts(texts)], pa.bool_()))
 
         rows = map_arrow(rows, clean, docs.schema)
     return rows

@@ -269,6 +269,19 @@ def test_benchmark_copies_with_regular_edits_are_found(spark, words, full_copy):
     assert found == expected and {(d, d // 3) for d in range(len(texts))} <= found
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark, words):
+    rng = random.Random(13)
+    kana = [chr(c) for c in range(0x3042, 0x3094)]
+    item, filler = "".join(rng.choices(kana, k=30)), "".join(rng.choices(kana, k=300))
+    edited = "".join(c if i % 7 else "\u6f22" for i, c in enumerate(item))
+    texts = [filler + item + filler, filler + edited + filler, filler, "who Wrote it", "wrote who", ""]
+    benchmark = spark.createDataFrame([(1, item), (2, "who wrote"), (3, "it"), (4, " ")],
+                                      "item_id long, text string")
+    found = {(r.doc_id, r.item_id)
+             for r in decontam.find_benchmark(frame(spark, texts), benchmark).collect()}
+    assert found == {(0, 1), (1, 1), (3, 2), (3, 3)}
+
+
 def plain_score(item, text):
     """The best local alignment of two word lists, as a share of a perfect copy's score."""
     if sum(word in text for word in item) < 0.6 * len(item):
