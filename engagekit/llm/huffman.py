@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Longest code of up to 65,536 ids; more ids get longer ones.
 MAX_BITS = 16
 #: A reader can start at every so many ids of a document.
 MARK_EVERY = 256
 
 
-def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
-    """Bits of each id's code (0 where the count is 0), optimal for at most ``max_bits``."""
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Bits of each id's code (0 where the count is 0), optimal for the longest one allowed."""
     used = np.flatnonzero(counts)
     lengths = np.zeros(len(counts), np.uint8)
-    if len(used) > 1 << max_bits:
-        raise ValueError(f"{len(used)} ids don't fit codes of {max_bits} bits")
+    max_bits = MAX_BITS if len(used) <= 1 << MAX_BITS else len(used).bit_length() + 2
+    if max_bits > 25:
+        raise ValueError(f"{len(used)} ids need codes of more than 25 bits")
     if len(used) < 2:
         lengths[used] = 1
         return lengths
@@ -37,14 +39,19 @@ def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     return lengths
 
 
+def _depth(lengths: np.ndarray) -> int:
+    return max(MAX_BITS, int(lengths.max(initial=0)))
+
+
 def codes(lengths: np.ndarray) -> np.ndarray:
     """The canonical code of each id: by length, then id."""
     ids = np.flatnonzero(lengths)
     ids = ids[np.argsort(lengths[ids], kind="stable")]
     sizes = lengths[ids].astype(np.int64)
-    step = np.int64(1) << (MAX_BITS - sizes)
+    depth = _depth(lengths)
+    step = np.int64(1) << (depth - sizes)
     out = np.zeros(len(lengths), np.uint64)
-    out[ids] = (np.cumsum(step) - step) >> (MAX_BITS - sizes)
+    out[ids] = (np.cumsum(step) - step) >> (depth - sizes)
     return out
 
 
@@ -64,11 +71,12 @@ def encode(ids: np.ndarray, lengths: np.ndarray, table: np.ndarray) -> tuple[byt
 
 
 def decoder(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every MAX_BITS bits ahead: the id they begin with, and its length."""
+    """For all bits ahead that a code may have: the id they begin with, and its length."""
     ids = np.flatnonzero(lengths)
     ids = ids[np.argsort(lengths[ids], kind="stable")]
-    span = np.int64(1) << (MAX_BITS - lengths[ids].astype(np.int64))
-    symbol, size = np.zeros(1 << MAX_BITS, np.uint32), np.ones(1 << MAX_BITS, np.int64)
+    depth = _depth(lengths)
+    span = np.int64(1) << (depth - lengths[ids].astype(np.int64))
+    symbol, size = np.zeros(1 << depth, np.uint32), np.ones(1 << depth, np.int64)
     filled = int(span.sum())
     symbol[:filled], size[:filled] = np.repeat(ids, span), np.repeat(lengths[ids], span)
     return symbol, size
@@ -78,13 +86,14 @@ def decode(payload: bytes, marks: np.ndarray, counts: np.ndarray,
            table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """All ids of a block; each mark starts an independent run of ``counts`` ids."""
     symbol, size = table
-    data = np.frombuffer(payload + b"\0\0\0", np.uint8).astype(np.uint32)
-    ahead = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+    depth = len(symbol).bit_length() - 1
+    data = np.frombuffer(payload + b"\0\0\0\0", np.uint8).astype(np.uint32)
+    ahead = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
     at = marks.astype(np.int64)
     out = np.zeros((int(counts.max(initial=0)), len(at)), np.uint32)
     for row in out:
         window = (ahead[np.minimum(at >> 3, len(ahead) - 1)]
-                  >> (8 - (at & 7)).astype(np.uint32)) & 0xFFFF
+                  >> (32 - depth - (at & 7)).astype(np.uint32)) & np.uint32(len(symbol) - 1)
         row[:] = symbol[window]
         at += size[window]
     out = out.T

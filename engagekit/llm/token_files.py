@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from engagekit.llm import huffman
 from engagekit.llm.storage import map_arrow, stored
-from engagekit.llm.tokens import encoded, tokenizer_definition
+from engagekit.llm.tokens import encoded, tokenizer_definition, vocabulary_size
 
 BLOCK_BYTES = 1 << 20
 CODES = "id int, bits int, n long"
@@ -25,10 +25,6 @@ BLOCKS = ("part int, block int, n_tokens long, doc_ids array<long>, doc_tokens a
           "marks array<long>, payload binary")
 
 
-def _ids(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint16)
-
-
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> None:
     """Tokenise every text, append ``end_id`` to each, and write the corpus to ``path``.
@@ -38,19 +34,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer))
+    size = max(vocabulary_size(definition.value), end_id + 1)
+    kind = np.uint16 if size <= 1 << 16 else np.uint32
 
     def tokenise(batches):
         for batch in batches:
-            out = [np.append(ids, end_id).astype(np.uint16).tobytes()
+            out = [np.append(ids, end_id).astype(kind).tobytes()
                    for ids in encoded(definition.value, batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())],
                                              ["doc_id", "ids"])
 
     def count(batches):
-        total = np.zeros(1 << 16, np.int64)
+        total = np.zeros(size, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                total += np.bincount(_ids(ids.as_py()), minlength=1 << 16)
+                total += np.bincount(np.frombuffer(ids.as_py(), kind), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])],
                                          ["id", "n"])
@@ -58,9 +56,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     staged = stored(map_arrow(docs.select(F.col(id_col).cast("long").alias("doc_id"),
                                           F.col(text_col).alias("text")),
                               tokenise, "doc_id long, ids binary"), "token-ids")
-    counts = np.zeros(1 << 16, np.int64)
+    counts = np.zeros(size, np.int64)
     for row in (map_arrow(staged.select("ids"), count, "id int, n long")
-                .groupBy("id").agg(F.sum("n").alias("n")).collect()):   # at most 65,536 rows
+                .groupBy("id").agg(F.sum("n").alias("n")).collect()):   # one row per token id
         counts[row.id] = row.n
     bits = huffman.code_lengths(counts)
     used = np.flatnonzero(bits)
@@ -72,7 +70,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         lengths, table = shared.value, huffman.codes(shared.value)
         for batch in batches:
             rows = []
-            for ids in map(_ids, batch.column(1).to_pylist()):
+            for data in batch.column(1).to_pylist():
+                ids = np.frombuffer(data, kind)
                 payload, marks = huffman.encode(ids, lengths, table)
                 rows.append((len(ids), marks, payload))
             n, marks, payload = zip(*rows) if rows else ((), (), ())
@@ -117,8 +116,9 @@ def read_tokens(spark: SparkSession, path: str, digest_only: bool = False) -> Da
     ``start`` counts the ids of all documents before. With ``digest_only`` the ids
     themselves stay out of the result.
     """
-    bits = np.zeros(1 << 16, np.uint8)
-    for row in spark.read.schema(CODES).parquet(f"{path}/codes").collect():
+    known = spark.read.schema(CODES).parquet(f"{path}/codes").collect()
+    bits = np.zeros(1 + max((row.id for row in known), default=0), np.uint8)
+    for row in known:
         bits[row.id] = row.bits
     shared = spark.sparkContext.broadcast(bits)
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")

@@ -206,6 +206,14 @@ def tokenizer_definition(path: str) -> str:
         return file.read()
 
 
+def vocabulary_size(definition: str) -> int:
+    """One more than the largest id that the tokenizer can give."""
+    spec = json.loads(definition)
+    vocab = spec["model"]["vocab"]
+    ids = vocab.values() if isinstance(vocab, dict) else range(len(vocab))
+    return 1 + max([*ids, *(t["id"] for t in spec["added_tokens"])], default=-1)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) for every row, whatever its length.

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from engagekit.llm import (decontam, dedup, huffman, jaccard, licences, ngram_model, packing,
                            quality, token_files, tokens)
@@ -52,6 +54,17 @@ def test_token_counts_match_the_library(spark, name):
         assert got[i].n_bytes == len((text or "").encode())
 
 
+def test_token_files_hold_ids_beyond_16_bits(spark, scratch_dir):
+    vocab = {f"w{i}": i for i in range(70_000)}
+    library = Tokenizer(WordLevel(vocab, unk_token="w0"))
+    library.pre_tokenizer = WhitespaceSplit()
+    library.save(f"{scratch_dir}/words.json")
+    docs = frame(spark, [" ".join(vocab), "w69999 w5 w65541", None])
+    token_files.write_tokens(docs, f"{scratch_dir}/corpus", f"{scratch_dir}/words.json", 69_998)
+    rows = {r.doc_id: r.ids for r in token_files.read_tokens(spark, f"{scratch_dir}/corpus").collect()}
+    assert rows == {0: [*range(70_000), 69_998], 1: [69_999, 5, 65_541, 69_998], 2: [69_998]}
+
+
 def test_huffman_round_trip_and_optimal_length():
     rng = np.random.default_rng(3)
     ids = np.minimum(rng.zipf(1.3, 20_000), 5_000).astype(np.uint16)
