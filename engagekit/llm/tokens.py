@@ -41,7 +41,9 @@ class WordIds:
         self.library, self.limit = Tokenizer.from_str(definition), limit
         self.library.no_truncation()
         self.library.no_padding()
-        self.cut = cut_rule(json.loads(definition))
+        spec = json.loads(definition)
+        self.cut = cut_rule(spec)
+        self._special = [t["content"].encode().lower() for t in spec["added_tokens"]]
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._ends = {t: self._whole(t) for t in ("", ".", ",")}
         self._forget()
@@ -74,6 +76,8 @@ class WordIds:
         if not len(begin):
             return [np.empty(0, np.uint32)] * (len(bounds) - 1)
         hashes = range_hashes(data, begin, end, fold_case=self.cut == "words")
+        if self.cut == "words":
+            self._keep_case(hashes, data, begin, end)
         keys, where, place = np.unique(hashes, return_index=True, return_inverse=True)
         at = self._find(keys, data, begin[where], end[where])[place]
         sizes = self.sizes[at].astype(np.int64)
@@ -87,6 +91,16 @@ class WordIds:
                        for t, known in zip(map(text, range(len(out))), out)]
         return out
 
+    def _keep_case(self, hashes: np.ndarray, data: np.ndarray, begin: np.ndarray,
+                   end: np.ndarray) -> None:
+        """Hash words with a special string anew: it counts as one in its own case only."""
+        folded = data.tobytes().lower()
+        at = [m.start() for s in self._special if s in folded
+              for m in re.finditer(re.escape(s), folded)]
+        if at:
+            words = np.unique(np.searchsorted(begin, at, "right") - 1)
+            hashes[words] = range_hashes(data, begin[words], end[words], fold_case=False)
+
     def _find(self, keys: np.ndarray, data: np.ndarray, begin: np.ndarray,
               end: np.ndarray) -> np.ndarray:
         """Where the sorted ``keys`` stand among the known words, new ones added."""

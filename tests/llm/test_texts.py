@@ -54,6 +54,19 @@ def test_token_counts_match_the_library(spark, name):
         assert got[i].n_bytes == len((text or "").encode())
 
 
+def test_special_strings_count_in_their_own_case_only(spark):
+    path = tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    special = max((t.content for t in library.get_added_tokens_decoder().values()), key=len)
+    texts = [f"{form} and x{form}." for form in (special.upper(), special, special.title())]
+    for rows in (texts, texts[::-1]):
+        encoder = tokens.WordIds(tokens.tokenizer_definition(path))
+        for text in rows:
+            data = np.frombuffer(text.encode(), np.uint8)
+            got = encoder.encode(data, np.array([0, len(data)]))[0]
+            assert got.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_ids_beyond_16_bits(spark, scratch_dir):
     vocab = {f"w{i}": i for i in range(70_000)}
     library = Tokenizer(WordLevel(vocab, unk_token="w0"))
