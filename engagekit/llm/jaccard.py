@@ -2,51 +2,25 @@
 
 Two such sets share one of the rarest quarter of their shingles, so documents meet in the
 cells of those shingles only. Cells compare count vectors: the summed minima of the counts
-per hash group bound the overlap, and an R-tree over the vectors serves large cells. A finer
-vector, of which only odd and even are kept, then bounds how many shingles differ, and what
-is left is verified on the shingles themselves. Every cell is first compared with one of its
-sets, which joins groups of copies along a star; after that only sets of different groups
-are compared, so a group of copies never becomes all its pairs.
+per hash group bound the overlap, and an R-tree over the vectors serves large cells. The
+module ``cells`` does the rest: groups of copies along a star, parities, and verification.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.components import components
+from engagekit.llm.cells import Comparison, linked_groups, parity, set_id, shingles
 from engagekit.llm.counttree import CountTree, may_link
+from engagekit.llm.rarity import count_table, rarest
 from engagekit.llm.storage import map_arrow, stored
-from engagekit.llm.texthash import hashed_texts, mixed, ngrams
+from engagekit.llm.texthash import hashed_texts
 
-SHINGLE_WORDS = 5
 #: Groups of a small set's count vector; larger sets have more, about four members to each.
 LEAST_GROUPS = 128
-#: Shingles ranked last when a set's rarest are chosen. Any ranking gives the same links.
-RANKED_SHINGLES = 1 << 19
-#: Different sets that the cells of one group of copies are first compared with; a power of two.
-PIVOTS = 8
-#: Cells up to this size are compared pair by pair, larger ones by the tree.
-SMALL_CELL = 32
-#: Cells by which a set knows partners it has met. Fewer repeat some pairs; none is lost.
-FIRST_CELLS = 32
-#: Sets compared by one tree; a larger cell is compared in blocks.
-TREE_SETS = 8192
-#: Ids and shingles up to this many are sent to every task; beyond it a shuffle joins them.
-SENT_IDS = 4_000_000
-
-
-def shingles(words: np.ndarray) -> np.ndarray:
-    """The sorted distinct shingle hashes of a text."""
-    return np.unique(ngrams(words, SHINGLE_WORDS))
-
-
-def _set_id(members: np.ndarray) -> int:
-    place = np.arange(1, len(members) + 1, dtype=np.uint64)
-    total = mixed(members + place * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64)
-    return int(mixed(np.array([total]))[0].astype(np.int64))
 
 
 def _group_counts(members: np.ndarray) -> np.ndarray:
@@ -56,241 +30,55 @@ def _group_counts(members: np.ndarray) -> np.ndarray:
     return np.bincount(groups, minlength=1 << bits).astype(np.uint8)
 
 
-def _fold(counts: np.ndarray, groups: int) -> np.ndarray:
+def _fold(counts: bytes, groups: int) -> np.ndarray:
     """The same counts over fewer groups."""
+    counts = np.frombuffer(counts, np.uint8)
     return counts if len(counts) == groups else counts.reshape(groups, -1).sum(1, dtype=np.uint32)
 
 
-def _parity(members: np.ndarray) -> bytes:
-    """Which of two to four times as many groups as members hold an odd number of them."""
-    bits = max(3, (2 * len(members)).bit_length())
-    groups = (members >> np.uint64(64 - bits)).astype(np.int64)
-    return np.packbits(np.bincount(groups, minlength=1 << bits).astype(np.uint8) & 1).tobytes()
-
-
-def least_difference(a: bytes, b: bytes) -> int:
-    """In how many groups one set has an odd number of members and the other an even one.
-
-    Each such group has a member that only one set has.
-    """
-    a, b = (np.unpackbits(np.frombuffer(x, np.uint8)) for x in sorted((a, b), key=len))
-    return int((a ^ np.bitwise_xor.reduce(b.reshape(len(a), -1), axis=1)).sum())
-
+def _pair_may_link(a: list[bytes], b: list[bytes], n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    keep = np.zeros(len(a), bool)
+    for i, (x, y) in enumerate(zip(a, b)):
+        groups = min(len(x), len(y))
+        keep[i] = may_link(_fold(x, groups)[None], _fold(y, groups)[None], n_a[i], n_b[i])[0]
+    return keep
 
-def _rarest(members: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The quarter of a set, and one more, that a similar set must share a member of."""
-    take = len(members) - -(-3 * len(members) // 4) + 1
-    if len(common):
-        at = np.minimum(np.searchsorted(common, members), len(common) - 1)
-        known = common[at] == members
-        if known.any():
-            last = members[known][np.lexsort((members[known], ranks[at[known]]))]
-            members = np.concatenate([members[~known], last])
-    return members[:take].view(np.int64)
 
+def _cell_pairs(counts: list[bytes], sizes: np.ndarray, roots: np.ndarray):
+    points = np.stack([_fold(c, LEAST_GROUPS).astype(np.uint32) for c in counts])
+    return CountTree(points, sizes).pairs(roots)
 
-def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that most documents share, sorted, and in how many they were counted."""
-    def count(batches):
-        for batch in batches:
-            sets = {s.tobytes(): s for s in map(shingles, hashed_texts(batch.column(0)))}
-            if sets:
-                found, n = np.unique(np.concatenate(list(sets.values())), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], ["key", "n"])
 
-    counted = (map_arrow(docs.select("text"), count, "key long, n long").groupBy("key")
-               .agg(F.sum("n").alias("n")).filter("n > 20").orderBy(F.desc("n"), "key")
-               .limit(RANKED_SHINGLES).toArrow())
-    keys, n = counted["key"].to_numpy().view(np.uint64), counted["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
+COMPARISON = Comparison(75, _pair_may_link, _cell_pairs)
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id, counts, parity, keys); a text without words has no set_id."""
-    shared = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
+    """(doc_id, n_shingles, set_id, sketch, parity, keys); a text without words has no set_id."""
+    def distinct_sets(batch):
+        yield from {s.tobytes(): s for s in map(shingles, hashed_texts(batch.column(0)))}.values()
+
+    shared = docs.sparkSession.sparkContext.broadcast(count_table(docs.select("text"), distinct_sets))
 
     def sign(batches):
-        common, ranks = shared.value
+        seen = set()
         for batch in batches:
-            sizes, ids, counts, parity, keys = [], [], [], [], []
+            rows = []
             for members in map(shingles, hashed_texts(batch.column(1))):
-                sizes.append(len(members))
-                ids.append(_set_id(members) if len(members) else None)
-                counts.append(_group_counts(members).tobytes())
-                parity.append(_parity(members))
-                keys.append(_rarest(members, common, ranks) if len(members) else [])
+                name = set_id(members)
+                # A similar set shares a member of this quarter; copies are posted once a task.
+                take = 0 if name is None or name in seen else len(members) - -(-3 * len(members) // 4) + 1
+                seen.add(name)
+                rows.append((len(members), name, _group_counts(members).tobytes(), parity(members),
+                             rarest(members, shared.value, take).view(np.int64)))
+            sizes, names, counts, parities, keys = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(counts, pa.binary()), pa.array(parity, pa.binary()),
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+                 pa.array(counts, pa.binary()), pa.array(parities, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "counts", "parity", "keys"])
+                ["doc_id", "n_shingles", "set_id", "sketch", "parity", "keys"])
 
     return stored(map_arrow(docs, sign, "doc_id long, n_shingles long, set_id long, "
-                                        "counts binary, parity binary, keys array<long>"), "signatures")
-
-
-def _shared_shingles(sets: DataFrame) -> DataFrame:
-    """(set_id, n_a, key, b) for the rarest shingles that several sets have; b is one of these."""
-    postings = sets.select("set_id", "n_a", F.explode("keys").alias("key"))
-    # The least set with some leading bits flipped: one of PIVOTS sets for the cells of a group
-    # of copies, so that each copy is compared with several others, not always the same one.
-    flip = F.shiftleft(F.pmod(F.shiftright("key", 8), F.lit(PIVOTS)), 64 - PIVOTS.bit_length() + 1)
-    pivots = stored(postings.groupBy("key").agg(
-        F.min(F.col("set_id").bitwiseXOR(flip)).alias("b"),
-        F.max(F.col("set_id").bitwiseXOR(flip)).alias("last")).filter("b != last")
-        .select("key", F.col("b").bitwiseXOR(flip).alias("b")), "pivots")
-    if pivots.count() > SENT_IDS:
-        return postings.join(pivots, "key")
-    table = pivots.toArrow().sort_by("key")
-    shared = sets.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["b"].to_numpy()))
-
-    def look_up(batches):
-        known, pivot = shared.value
-        for batch in batches:
-            lists = batch.column(2)
-            keys = lists.flatten().to_numpy(zero_copy_only=False)
-            owner = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
-            at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
-            hit = np.flatnonzero(known[at] == keys) if len(known) else at[:0]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner[hit])), batch.column(1).take(pa.array(owner[hit])),
-                 pa.array(keys[hit]), pa.array(pivot[at[hit]] if len(known) else keys[hit])],
-                ["set_id", "n_a", "key", "b"])
-
-    return map_arrow(sets, look_up, "set_id long, n_a long, key long, b long")
-
-
-def _bounded(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b, counts and sizes of both) that may link by their count vectors."""
-    def bound(batches):
-        for batch in batches:
-            keep = []
-            for a, b, size_a, size_b in zip(*(batch.column(c).to_pylist() for c in (
-                    "counts_a", "counts_b", "n_a", "n_b"))):
-                a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-                groups = min(len(a), len(b))
-                keep.append(bool(may_link(_fold(a, groups)[None], _fold(b, groups)[None],
-                                          size_a, size_b)[0]))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")],
-                                             ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return map_arrow(pairs.select("a", "b", "n_a", "n_b", "counts_a", "counts_b"), bound,
-                     "a long, b long")
-
-
-def _with_counts(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """Attach both vectors to pairs (a, n_a, b); sizes too far apart go first."""
-    def side(x):
-        return points.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                             F.col("counts").alias(f"counts_{x}"))
-    near = pairs.join(side("b"), "b").filter(
-        4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b"))
-    return near.join(side("a").drop("n_a"), "a")
-
-
-def _close(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) whose sets differ little enough by their parities."""
-    def side(x):
-        return points.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                             F.col("parity").alias(f"parity_{x}"))
-
-    def differ(batches):
-        for batch in batches:
-            keep = [7 * least_difference(a, b) <= n_a + n_b for a, b, n_a, n_b in zip(
-                *(batch.column(c).to_pylist() for c in ("parity_a", "parity_b", "n_a", "n_b")))]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return map_arrow(stored(pairs.distinct(), "candidates").join(side("a"), "a").join(side("b"), "b"),
-                     differ, "a long, b long")
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets really reach the similarity."""
-    pairs = stored(pairs, "close-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-                    .join(owners, "set_id").select("set_id", F.col("owner").alias("doc_id")), "owners")
-    ids = wanted.select("doc_id").distinct()
-    texts = docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
-
-    def collect(batches):
-        for batch in batches:
-            sets = [shingles(w) for w in hashed_texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                ["set_id", "members"])
-
-    sets = stored(map_arrow(texts, collect, "set_id long, members array<long>"), "shingle-sets")
-
-    def side(x):
-        return sets.select(F.col("set_id").alias(x), F.col("members").alias(f"members_{x}"))
-    shared = F.size(F.array_intersect("members_a", "members_b"))
-    union = F.size("members_a") + F.size("members_b") - shared
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                  .filter(100 * shared >= 75 * union).select("a", "b"), "links")
-
-
-def close_by_parity(parity: list[bytes], sizes: np.ndarray, a: np.ndarray,
-                    b: np.ndarray) -> np.ndarray:
-    """Which index pairs (a, b), of sizes within 3 : 4, differ little enough by their parities."""
-    lengths = np.array([len(p) for p in parity])
-    least, keep = np.minimum(lengths[a], lengths[b]), np.zeros(len(a), bool)
-    for length in np.unique(least):
-        at = np.flatnonzero(least == length)
-        rows = np.unique(np.concatenate([a[at], b[at]]))
-        # Vectors twice as long are folded by pairs of neighbouring groups.
-        bits = [np.unpackbits(np.frombuffer(parity[i], np.uint8)).reshape(8 * length, -1) for i in rows]
-        table = np.packbits(np.stack([np.bitwise_xor.reduce(x, axis=1) for x in bits]), axis=1)
-        for part in np.array_split(at, len(at) * int(length) // (1 << 24) + 1):
-            differ = np.bitwise_count(table[np.searchsorted(rows, a[part])]
-                                      ^ table[np.searchsorted(rows, b[part])]).sum(1, dtype=np.int64)
-            keep[part] = 7 * differ <= sizes[a[part]] + sizes[b[part]]
-    return keep
-
-
-def meet_first(earlier: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which index pairs (a, b) have no cell in common among the ``earlier`` ones of each set."""
-    keys = earlier.flatten().to_numpy(zero_copy_only=False)
-    owner = np.repeat(np.arange(len(earlier)), np.diff(earlier.offsets.to_numpy()))
-    _, cell = np.unique(keys, return_inverse=True)
-    apart = np.ones(len(a), bool)
-    for start in range(0, int(cell.max(initial=-1)) + 1, 1024):
-        here = (cell >= start) & (cell < start + 1024)
-        table = np.zeros((len(earlier), 1024), bool)
-        table[owner[here], cell[here] - start] = True
-        table = np.packbits(table, axis=1)
-        left = np.flatnonzero(apart)
-        for part in np.array_split(left, len(left) // (1 << 17) + 1):
-            apart[part] = ~(table[a[part]] & table[b[part]]).any(1)
-    return apart
-
-
-def _tree_pairs(cells: DataFrame, points: DataFrame) -> DataFrame:
-    """Pairs of different groups within large cells (key, size, set_id, root, earlier)."""
-    blocks = F.ceil(F.col("size") / TREE_SETS).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    tasks = (cells.withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .join(points, "set_id")
-             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "set_id", "root", "earlier", "n_shingles", "counts", "parity"))
-
-    def search(table: pa.Table) -> pa.Table:
-        counts = np.stack([_fold(np.frombuffer(c, np.uint8), LEAST_GROUPS).astype(np.uint32)
-                           for c in table["counts"].to_pylist()])
-        sizes, ids = table["n_shingles"].to_numpy(), table["set_id"].to_numpy()
-        a, b = CountTree(counts, sizes).pairs(table["root"].to_numpy())
-        if table["i"][0] != table["j"][0]:
-            own = table["own"].to_numpy()
-            a, b = a[own[a] != own[b]], b[own[a] != own[b]]
-        first = meet_first(pa.concat_arrays(table["earlier"].chunks), a, b)
-        a, b = a[first], b[first]
-        close = close_by_parity(table["parity"].to_pylist(), sizes, a, b)
-        return pa.table({"a": ids[a[close]], "b": ids[b[close]]})
-
-    return tasks.groupBy("key", "i", "j").applyInArrow(search, "a long, b long")
+                                        "sketch binary, parity binary, keys array<long>"), "signatures")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -298,63 +86,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Words are runs without ASCII white space, A-Z in lower case. A text of fewer than five
     words is one shingle; null and empty texts have none and link with nothing. The
-    component is the least doc_id that links reach. Repeated rows share their component.
+    component is the least doc_id that links reach. Repeated rows share their component; an
+    empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = _signatures(docs)
-    sets = rows.filter("set_id IS NOT NULL")
-    owners = sets.groupBy("set_id").agg(F.min("doc_id").alias("owner"))
-    points = stored(sets.select("set_id", "n_shingles", "counts", "parity").dropDuplicates(["set_id"]),
-                    "points")
-    shared = stored(_shared_shingles(sets.select("set_id", F.col("n_shingles").alias("n_a"), "keys"))
-                    .distinct(), "shared-shingles")
-
-    stars = shared.filter("set_id != b").select(F.col("set_id").alias("a"), "n_a", "b").distinct()
-    links = _verified(_close(_bounded(_with_counts(stars, points)), points), docs, owners)
-
-    roots = components(links).withColumnRenamed("node", "set_id")
-    cells = (shared.select("key", "set_id", "n_a")
-             .join(F.broadcast(roots) if roots.count() <= SENT_IDS else roots, "set_id", "left")
-             .withColumn("root", F.coalesce("root", "set_id")))
-    # A passage gives many cells of the same sets; one of them is enough.
-    mixed_cells = (cells.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"),
-                                            F.max("root").alias("high"), F.bit_xor("set_id").alias("sets"))
-                   .filter("low != high").groupBy("size", "low", "high", "sets")
-                   .agg(F.min("key").alias("key")).select("key", "size"))
-    # Similar sets meet in many cells, and the first of these gives the pair. A set remembers
-    # its FIRST_CELLS least cells; sets that share one of them are not paired in later cells.
-    by_key = Window.partitionBy("set_id").orderBy("key")
-    first = F.when(F.col("place") <= FIRST_CELLS, F.col("key"))
-    cells = stored(cells.join(mixed_cells, "key").withColumn("place", F.row_number().over(by_key))
-                   .withColumn("earlier", F.collect_list(first).over(
-                       by_key.rowsBetween(Window.unboundedPreceding, -1))).drop("place"), "cells")
-    small = cells.filter(F.col("size") <= SMALL_CELL)
-    other = small.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"),
-                         F.col("n_a").alias("n_b"), F.col("earlier").alias("earlier_b"))
-    near = (small.withColumnRenamed("set_id", "a").join(other, "key")
-            .filter((F.col("a") < F.col("b")) & (F.col("root") != F.col("root_b"))
-                    & (4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b"))
-                    & ~F.arrays_overlap("earlier", "earlier_b"))
-            .select("a", "n_a", "b").distinct())
-    rest = _bounded(_with_counts(near, points)).unionAll(
-        _tree_pairs(cells.filter(F.col("size") > SMALL_CELL).drop("n_a"), points))
-    more = _verified(_close(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                            points), docs, owners)
-
-    roots = components(links.unionAll(more))
-    grouped = (rows.select("doc_id", "n_shingles", "set_id")
-               .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .withColumn("root", F.coalesce("root", "set_id")))
-    least = grouped.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return grouped.join(least, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    return linked_groups(docs, _signatures(docs), COMPARISON)
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the least doc_id of each group of near duplicates, columns unchanged."""
     found = near_duplicates(docs, id_col, text_col)
-    dropped = stored(found.filter("doc_id != component_id").select("doc_id").distinct(), "dropped")
-    small = dropped.count() <= SENT_IDS
-    dropped = dropped.withColumnRenamed("doc_id", "_dropped")
-    return docs.join(F.broadcast(dropped) if small else dropped,
-                     docs[id_col].cast("long") == dropped["_dropped"], "left_anti")
+    dropped = stored(found.filter("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
+                     .distinct(), "dropped")
+    return docs.join(dropped, docs[id_col].cast("long") == dropped["_dropped"], "left_anti")

@@ -11,8 +11,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import (decontam, dedup, jaccard, licences, ngram_model, packing, quality,
-                            token_files, tokens)
+from engagekit.llm import (decontam, dedup, jaccard, licences, minhash, ngram_model, packing,
+                            quality, token_files, tokens)
 from engagekit.llm.personal_data import find_personal_data
 from engagekit.session import run_path
 
@@ -87,6 +87,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.near_duplicates(table(spark, tables_dir, "documents"))
 
 
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of each document by MinHash, and which one is kept."""
+    return minhash.minhash_duplicates(table(spark, tables_dir, "documents"))
+
+
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of each document under a bigram model of the others."""
     return ngram_model.score_texts(table(spark, tables_dir, "documents"))

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from engagekit.llm import (decontam, dedup, huffman, jaccard, licences, ngram_model, packing,
-                           quality, token_files, tokens)
+from engagekit.llm import (cells, decontam, dedup, huffman, jaccard, licences, ngram_model,
+                           packing, quality, token_files, tokens)
 from engagekit.llm.counttree import CountTree
 from engagekit.llm.personal_data import find_personal_data
 from engagekit.session import run_path
@@ -133,10 +133,10 @@ def test_exact_duplicates_and_later_batches(spark):
     assert later[10].keep_id == 2 and not later[10].kept and later[11].kept
 
 
-@pytest.mark.parametrize("small_cell, tree_sets", [(32, 8192), (2, 4)])
-def test_near_duplicates_match_brute_force(spark, words, monkeypatch, small_cell, tree_sets):
-    monkeypatch.setattr(jaccard, "SMALL_CELL", small_cell)
-    monkeypatch.setattr(jaccard, "TREE_SETS", tree_sets)
+@pytest.mark.parametrize("small_cell, block_sets", [(32, 8192), (2, 4)])
+def test_near_duplicates_match_brute_force(spark, words, monkeypatch, small_cell, block_sets):
+    monkeypatch.setattr(cells, "SMALL_CELL", small_cell)
+    monkeypatch.setattr(cells, "BLOCK_SETS", block_sets)
     rng = random.Random(2)
     texts = [None, "", "one two", "ONE  two", "one two three"]
     for _ in range(12):
@@ -163,11 +163,11 @@ def test_near_duplicates_match_brute_force(spark, words, monkeypatch, small_cell
 
 def test_pairs_come_from_the_first_cell_they_share():
     rng = np.random.default_rng(5)
-    cells = [rng.choice(3000, rng.integers(0, 60), replace=False) for _ in range(80)]
+    keys = [rng.choice(3000, rng.integers(0, 60), replace=False) for _ in range(80)]
     a, b = (x.ravel() for x in np.meshgrid(np.arange(80), np.arange(80)))
-    found = jaccard.meet_first(pa.array([c.tolist() for c in cells], pa.list_(pa.int64())), a, b)
-    assert found.tolist() == [not set(cells[i]) & set(cells[j]) for i, j in zip(a, b)]
-    assert jaccard.meet_first(pa.array([[], []], pa.list_(pa.int64())), a[:1], b[:1]).all()
+    found = cells.meet_first(pa.array([k.tolist() for k in keys], pa.list_(pa.int64())), a, b)
+    assert found.tolist() == [not set(keys[i]) & set(keys[j]) for i, j in zip(a, b)]
+    assert cells.meet_first(pa.array([[], []], pa.list_(pa.int64())), a[:1], b[:1]).all()
 
 
 def test_count_tree_finds_every_pair_that_may_link():
@@ -189,7 +189,7 @@ def test_parities_never_exceed_the_true_difference():
         for kept in (size, size - size // 4, size // 2):
             b = np.concatenate([a[:kept], rng.integers(0, 2**64, size // 5, dtype=np.uint64)])
             true = size - kept + size // 5
-            least = jaccard.least_difference(jaccard._parity(a), jaccard._parity(b))
+            least = cells.least_difference(cells.parity(a), cells.parity(b))
             assert least <= true
             if size == 700 and kept > size // 2:      # close sets are told apart well
                 assert least >= 0.75 * true
@@ -200,15 +200,11 @@ def test_parities_of_many_pairs_match_one_by_one():
     base = rng.integers(0, 2**64, 400, dtype=np.uint64)
     sets = [np.concatenate([base[:n], rng.integers(0, 2**64, n // 9, dtype=np.uint64)])
             for n in rng.integers(200, 400, 40)]
-    parity, sizes = [jaccard._parity(x) for x in sets], np.array([len(x) for x in sets])
+    parities = [cells.parity(x) for x in sets]
     a, b = np.triu_indices(40, 1)
-    near = 4 * np.minimum(sizes[a], sizes[b]) >= 3 * np.maximum(sizes[a], sizes[b])
-    a, b = a[near], b[near]
-    expected = [7 * jaccard.least_difference(parity[i], parity[j]) <= sizes[i] + sizes[j]
-                for i, j in zip(a, b)]
-    assert jaccard.close_by_parity(parity, sizes, a, b).tolist() == expected
-    assert 0 < sum(expected) < len(expected)
-    assert not len(jaccard.close_by_parity(parity, sizes, a[:0], b[:0]))
+    expected = [cells.least_difference(parities[i], parities[j]) for i, j in zip(a, b)]
+    assert cells.least_differences(parities, a, b).tolist() == expected and max(expected) > 50
+    assert not len(cells.least_differences(parities, a[:0], b[:0]))
 
 
 def test_scores_match_unigram_base_and_beat_it(spark, words):
