@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 from tokenizers.pre_tokenizers import WhitespaceSplit
@@ -123,7 +124,7 @@ def test_packing_is_gapless_and_tight(spark, words):
 
 def test_exact_duplicates_and_later_batches(spark):
     name = f"digests_{os.getpid()}"
-    dedup.open_index(spark, name, run_path(spark, name), buckets=4)
+    dedup.open_index(spark, name, run_path(spark, name))
     first = {r.doc_id: r for r in dedup.deduplicate(frame(spark, ["a b", "ab", "a  b", None, " ", "c"]),
                                                     name).collect()}
     assert [first[i].keep_id for i in range(6)] == [2, 2, 2, 4, 4, 5]
@@ -133,6 +134,28 @@ def test_exact_duplicates_and_later_batches(spark):
     assert later[10].keep_id == 2 and not later[10].kept and later[11].kept
 
 
+def test_an_index_has_buckets_for_its_rows_and_is_not_shuffled(spark):
+    name = f"large_digests_{os.getpid()}"
+    dedup.open_index(spark, name, run_path(spark, name), expected_rows=20_500_000)
+    spark.sql(f"INSERT INTO {name} VALUES ('a', 1, 1)")
+    new = frame(spark, ["x", "y"]).groupBy(dedup.text_digest(F.col("text")).alias("text_sha256")).count()
+    plan = new.hint("merge").join(spark.table(name), "text_sha256", "left_anti")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "SelectedBucketsCount: 21 out of 21" in text or "Bucketed: true" in text
+    assert text.count("Exchange hashpartitioning") == 1           # of the new texts only
+
+
+def test_repeated_ratings_and_documents_count_once(spark, words):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(words[:200] if i % 2 else words[200:], k=30)) for i in range(80)]
+    docs = frame(spark, texts)
+    ratings = spark.createDataFrame([(i, 1 + i % 2) for i in range(80)], "doc_id long, grade int")
+    once = quality.train_quality(docs, ratings, sample_rows=60)
+    again = quality.train_quality(docs.unionAll(docs).unionAll(docs).repartition(5),
+                                  ratings.unionAll(ratings), sample_rows=60)
+    assert (once.weights == again.weights).all() and once.weights.any()
+
+
 @pytest.mark.parametrize("small_cell, block_sets", [(32, 8192), (2, 4)])
 def test_near_duplicates_match_brute_force(spark, words, monkeypatch, small_cell, block_sets):
     monkeypatch.setattr(cells, "SMALL_CELL", small_cell)
@@ -224,6 +247,59 @@ def test_scores_match_unigram_base_and_beat_it(spark, words):
     assert sum(r.score for r in out) > 0.7 * sum(r.base_score for r in out)
 
 
+def plain_scores(docs, held, tuning, rounds=30):
+    """log10 probabilities by deleted interpolation with dictionaries, one token at a time."""
+    docs = [[None, *doc] for doc in docs]                     # None also stands before the first word
+    words, pairs = Counter(), Counter()
+    for doc, out in zip(docs, held):
+        if not out:
+            words.update(doc[1:])
+            pairs.update(zip(doc, doc[1:]))
+    total, uniform = sum(words.values()), 1 / (len(words) + 1)
+
+    def chances(doc, words, pairs, total):
+        for a, b in zip(doc, doc[1:]):
+            yield words[a].bit_length(), (uniform, words[b] / total, pairs[a, b] / max(words[a], 1))
+
+    tokens = [t for doc, tune in zip(docs, tuning) if tune for t in chances(
+        doc, words - Counter(doc[1:]), pairs - Counter(zip(doc, doc[1:])), total - len(doc) + 1)]
+    weights = {bucket: (0.1, 0.6, 0.3) if bucket else (0.1, 0.9, 0) for bucket in range(65)}
+    for _ in range(rounds):
+        gained = {bucket: [1, 1, 0] for bucket in weights}
+        for bucket, chance in tokens:
+            share = [w * c for w, c in zip(weights[bucket], chance)]
+            for k in range(3):
+                gained[bucket][k] += share[k] / sum(share)
+        weights = {b: [x / sum(g) for x in g] for b, g in gained.items()}
+    return [sum(math.log10(sum(w * c for w, c in zip(weights[bucket], chance)))
+                for bucket, chance in chances(doc, words, pairs, total)) for doc in docs]
+
+
+@pytest.mark.parametrize("frequent", [1 << 17, 20])
+def test_scores_match_a_plain_model(spark, words, monkeypatch, frequent):
+    monkeypatch.setattr(ngram_model, "FREQUENT", frequent)
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(ngram_model, "COUNTER_BYTES", 3000)
+    rng = random.Random(7)
+    phrases = [rng.choices(words, k=6) for _ in range(30)]
+    texts = ODD[:9] + [" ".join(w for p in rng.choices(phrases, k=20) for w in p) for _ in range(150)]
+    docs = [re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()) + [None] for t in texts]
+    fold = [zlib.crc32(str(i).encode()) % 7 for i in range(len(texts))]
+    expected = plain_scores(docs, [f == 2 for f in fold], [f == 3 for f in fold])
+    rows = {r.doc_id: r.score for r in ngram_model.score_texts(frame(spark, texts)).collect()}
+    # The weights are learned from rounded estimates.
+    assert [rows[i] for i in range(len(texts))] == pytest.approx(expected, rel=0.01)
+
+
+def test_counts_beyond_32_bits_stay_whole():
+    asked = [np.array([1, 5, 9]), np.array([5, 7])]
+    replies, known = ngram_model._answers(asked, [np.array([0, 3 * 10**9, 2]), np.array([3 * 10**9, 0])])
+    assert [r.tolist() for r in replies] == [[0, 6 * 10**9, 2], [6 * 10**9, 0]] and known == 2
+    for values in ([], [0], [6 * 10**9, 1], [255, 256], [2**62]):
+        data = ngram_model._planes(np.array(values, np.int64))
+        assert ngram_model._from_planes(data, len(values)).tolist() == values
+
+
 def luhn(digits):
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
@@ -373,3 +449,17 @@ def test_empty_tables(spark):
     assert jaccard.near_duplicates(empty).count() == 0
     assert ngram_model.score_texts(empty).count() == 0
     assert find_personal_data(empty).count() == 0
+    assert licences.find_licences(empty, licences.known_licences(spark)).count() == 0
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    assert decontam.find_benchmark(empty, items).count() == 0
+    assert decontam.find_benchmark(frame(spark, ODD), items.limit(0)).count() == 0
+    ratings = spark.createDataFrame([], "doc_id long, grade int")
+    model = quality.train_quality(empty, ratings)
+    assert quality.score_quality(empty, model).count() == 0
+    assert {r.top_probability > 0.99 for r in quality.score_quality(frame(spark, ODD), model).collect()} == {True}
+    name = f"no_digests_{os.getpid()}"
+    dedup.open_index(spark, name, run_path(spark, name))
+    assert dedup.deduplicate(empty, name).count() == 0
+    path = run_path(spark, "no-tokens")
+    token_files.write_tokens(empty, path, tokenizer("byte_bpe_50k.json"), end_id=2)
+    assert token_files.read_tokens(spark, path).count() == 0
