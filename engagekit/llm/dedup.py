@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from engagekit.llm.storage import stored
 
 INDEX_SCHEMA = "text_sha256 STRING, keep_id BIGINT, n_points BIGINT"
+#: Digests that one bucket of an index is meant for, about 100 MB.
+BUCKET_ROWS = 1_000_000
 
 
 def text_digest(text: Column) -> Column:
@@ -20,8 +22,13 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", ""), 256)
 
 
-def open_index(spark: SparkSession, table: str, path: str, buckets: int = 16) -> None:
-    """Register the digest index kept at ``path``, creating it when it is new."""
+def open_index(spark: SparkSession, table: str, path: str, expected_rows: int = 0) -> None:
+    """Register the digest index kept at ``path``, creating it when it is new.
+
+    A new index gets buckets for ``expected_rows``, the texts it will hold in time, and 16 at
+    least. Each bucket is merged by one task.
+    """
+    buckets = max(16, -(-expected_rows // BUCKET_ROWS))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({INDEX_SCHEMA}) USING parquet "
               f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS "
               f"LOCATION '{path}'")

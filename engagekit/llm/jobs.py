@@ -25,10 +25,10 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def new_index(spark: SparkSession) -> str:
-    """An empty digest index of this run."""
+def new_index(spark: SparkSession, docs: DataFrame) -> str:
+    """An empty digest index of this run, for as many texts as ``docs`` has."""
     name = f"text_digests_{uuid4().hex[:12]}"
-    dedup.open_index(spark, name, run_path(spark, name))
+    dedup.open_index(spark, name, run_path(spark, name), docs.count())
     return name
 
 
@@ -65,7 +65,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays for each text, against a new index."""
-    return dedup.deduplicate(table(spark, tables_dir, "documents"), new_index(spark))
+    docs = table(spark, tables_dir, "documents")
+    return dedup.deduplicate(docs, new_index(spark, docs))
 
 
 def token_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:

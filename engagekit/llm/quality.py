@@ -109,22 +109,24 @@ def train_quality(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE
                   id_col: str = "doc_id", text_col: str = "text") -> OrdinalModel:
     """Fit on at most ``sample_rows`` rated documents.
 
-    ``ratings`` has (doc_id, grade); rows with a null are left out, and repeated ratings
-    count once each. Without any rated document every text gets the top grade.
+    ``ratings`` has (doc_id, grade); rows with a null are left out. A rating or document that
+    is repeated counts once; of different texts with one id the one whose features come last
+    in order counts. Without any rated document every text gets the top grade.
     """
     chosen = (ratings.select(F.col("doc_id").cast("long").alias("_rated"), F.col("grade").cast("int"))
-              .dropna().orderBy(F.xxhash64("_rated"), "_rated", "grade").limit(sample_rows))
+              .dropna().distinct().orderBy(F.xxhash64("_rated"), "_rated", "grade").limit(sample_rows))
     rated = docs.select(F.col(id_col).cast("long").alias("_rated"), F.col(text_col).alias("text")
                         ).join(F.broadcast(chosen), "_rated")       # at most sample_rows rows
 
     def collect(batches):
         for batch in batches:
-            rows = [features(w).tobytes() for w in hashed_texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())],
-                                             ["grade", "features"])
+            rows = [features(w).tobytes() for w in hashed_texts(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.binary())],
+                                             ["_rated", "grade", "features"])
 
-    found = map_arrow(rated.select("grade", "text"), collect, "grade int, features binary")
-    table = found.limit(2 * sample_rows).toArrow()
+    found = map_arrow(rated.select("_rated", "grade", "text"), collect,
+                      "_rated long, grade int, features binary")
+    table = found.groupBy("_rated", "grade").agg(F.max("features").alias("features")).toArrow()
     if not len(table):
         return OrdinalModel(np.zeros(FEATURES, np.float32), np.array([-40.0, -40.0]))
     # A fixed order, so that the same rows always give the same weights.
