@@ -20,7 +20,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return dedup.keep_first_copies(docs, jobs.new_index(spark))
+    return dedup.keep_first_copies(docs, jobs.new_index(spark, docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
