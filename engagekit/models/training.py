@@ -8,13 +8,14 @@
   oversized brand and every brand gets the same learner.
 * A registry table records every model: tier, tenant, rows used, time, location.
 * Ideas are routed to their brand's model, else the global one, else none.
-  Brand models score through a cogroup salted on the idea id, so a brand
-  with many ideas is spread over several tasks.
+  Brand models meet their rows in groups of about ``SCORED_ROWS``, so a brand
+  with many rows is spread over as many tasks as it needs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -37,9 +38,11 @@ MAX_DEPTH = 6
 SEED = 42
 #: Labelled rows that one brand's forest is fitted on, about; smaller brands use all of theirs.
 FIT_ROWS = 200_000
-#: Rows per partition of the global fit.
-GLOBAL_PARTITION_ROWS = 100_000
-SCORE_SALTS = 8
+#: Rows per partition of the global fit, for up to MANY_PARTITIONS; beyond these partitions grow
+#: up to LARGE_PARTITION_ROWS.
+GLOBAL_PARTITION_ROWS, MANY_PARTITIONS, LARGE_PARTITION_ROWS = 8_000, 2_000, 1_000_000
+#: Rows of one brand that one task scores, about.
+SCORED_ROWS = 50_000
 
 NODE_SCHEMA = StructType([
     StructField("client_id", StringType()), StructField("brand_id", StringType()),
@@ -85,8 +88,9 @@ def fit_global(inputs: DataFrame) -> PipelineModel:
     Bootstrap draws depend on where a row stands, so rows are laid out by their content
     alone: the same rows give the same model whatever the session's shuffle settings are.
     """
-    parts = -(-inputs.count() // GLOBAL_PARTITION_ROWS)
-    laid_out = inputs.repartition(max(1, parts), *inputs.columns)
+    rows = inputs.count()
+    parts = max(1, min(rows // GLOBAL_PARTITION_ROWS, MANY_PARTITIONS), rows // LARGE_PARTITION_ROWS)
+    laid_out = inputs.repartition(parts, *inputs.columns)
     return _global_pipeline().fit(laid_out.sortWithinPartitions(*inputs.columns))
 
 
@@ -127,24 +131,51 @@ def _score_brand(key, ideas: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"row_id": ideas["row_id"].to_numpy(dtype="int64"), "prediction": pred})
 
 
-def score_with_brand_forests(rows: DataFrame, nodes: DataFrame,
-                             salts: int = SCORE_SALTS) -> DataFrame:
-    """Predictions for rows (row_id, client_id, brand_id, features) from their brand's nodes.
+def meet_forests(rows: DataFrame, nodes: DataFrame, score: Callable, schema) -> DataFrame:
+    """What ``score(key, rows, nodes)`` gives for each brand's rows and the nodes of its forest.
 
-    Rows are salted on row_id and each brand's node table is copied once per
-    salt, so the rows of one brand are scored by ``salts`` tasks.
+    Rows are dealt on row_id into groups of about SCORED_ROWS, and each group of a brand gets
+    a copy of its node table.
     """
+    sizes = (rows.groupBy(*BRAND).agg(F.count(F.lit(1)).alias("_n"))
+             .select(*BRAND, F.ceil(F.col("_n") / SCORED_ROWS).cast("int").alias("_groups")))
     # Both salts must have one type: partitioning hashes an int and a long differently.
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("row_id"), F.lit(salts)).cast("int"))
-    salted_nodes = nodes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted_nodes = salted_nodes.withColumn("_salt", F.col("_salt").cast("int"))
+    own = F.pmod(F.xxhash64("row_id"), F.col("_groups")).cast("int")
+    dealt = rows.join(sizes, BRAND).withColumn("_salt", own).drop("_groups")
+    copied = nodes.join(sizes, BRAND).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1))).drop("_groups")
+    # Much work on few bytes: with a fixed number of tasks brands are not merged into one.
+    n = max(4 * rows.sparkSession.sparkContext.defaultParallelism,
+            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (dealt.repartition(n, *BRAND, "_salt").groupBy(*BRAND, "_salt")
+            .cogroup(copied.repartition(n, *BRAND, "_salt").groupBy(*BRAND, "_salt"))
+            .applyInPandas(score, schema))
+
+
+def score_with_brand_forests(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Predictions for rows (row_id, client_id, brand_id, features) from their brand's nodes."""
     out = StructType([StructField("row_id", LongType()), StructField("prediction", DoubleType())])
-    n = rows.sparkSession.sparkContext.defaultParallelism
-    salted_rows = salted_rows.repartition(n, *BRAND, "_salt")
-    salted_nodes = salted_nodes.repartition(n, *BRAND, "_salt")
-    return (salted_rows.groupBy(*BRAND, "_salt")
-            .cogroup(salted_nodes.groupBy(*BRAND, "_salt"))
-            .applyInPandas(_score_brand, out))
+    return meet_forests(rows, nodes, _score_brand, out)
+
+
+def brand_nodes(spark: SparkSession, registry: DataFrame) -> DataFrame | None:
+    """The node tables of all brand models; a registry names one for each training run."""
+    paths = [r.location for r in registry.where("tier = 'brand'").select("location").distinct().collect()]
+    return spark.read.schema(NODE_SCHEMA).parquet(*paths) if paths else None
+
+
+def global_nodes(spark: SparkSession, registry: DataFrame) -> DataFrame | None:
+    """The global model's forest as a node table, from the trees that MLlib saved."""
+    found = registry.where("tier = 'global'").select("location").first()
+    if found is None:
+        return None
+    node = F.col("nodeData")
+    leaf = node["leftChild"] < 0
+    return spark.read.parquet(f"{found.location}/stages/*RandomForest*/data").select(
+        F.col("treeID").alias("tree"), node["id"].alias("node"),
+        F.when(leaf, -1).otherwise(node["split"]["featureIndex"]).alias("feature"),
+        F.when(leaf, 0.0).otherwise(F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0))).alias("threshold"),
+        node["leftChild"].alias("left"), node["rightChild"].alias("right"), node["prediction"].alias("value"))
 
 
 def registry_rows(spark: SparkSession, trainable: DataFrame, total_rows: int,

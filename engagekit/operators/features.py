@@ -248,10 +248,15 @@ def scenario_grid(df: DataFrame, grid_no: str = "grid_no") -> DataFrame:
     question and number flags {0, 1}, numbered 0..575 with the numbers flag
     varying fastest. Rows expand in place, so no join or shuffle is needed.
     """
+    return scenario_values(df.withColumn(
+        grid_no, F.explode(F.sequence(F.lit(0), F.lit(SCENARIO_COUNT - 1)))), grid_no)
+
+
+def scenario_values(df: DataFrame, grid_no: str = "grid_no") -> DataFrame:
+    """Add what each row's scenario number stands for."""
     durations = F.array(*[F.lit(d) for d in SCENARIO_DURATIONS])
     g = F.col(grid_no)
-    return (df.withColumn(grid_no, F.explode(F.sequence(F.lit(0), F.lit(SCENARIO_COUNT - 1))))
-            .withColumn("grid_duration", F.element_at(durations, (g / 96).cast("int") + 1))
+    return (df.withColumn("grid_duration", F.element_at(durations, (g / 96).cast("int") + 1))
             .withColumn("grid_hour", ((g / 8).cast("int") % 12 * 2).cast("int"))
             .withColumn("grid_money", ((g / 4).cast("int") % 2).cast("int"))
             .withColumn("grid_question", ((g / 2).cast("int") % 2).cast("int"))
@@ -263,8 +268,8 @@ SCENARIO_DURATIONS = [240, 360, 480, 600, 900, 1200]
 SCENARIO_COUNT = 576
 
 
-def scenario_features(accepted: DataFrame, baseline: DataFrame, history: DataFrame) -> DataFrame:
-    """27 features for every (idea, scenario): grid values, the idea's own title, baselines.
+def scenario_inputs(accepted: DataFrame, baseline: DataFrame, history: DataFrame) -> DataFrame:
+    """What the scenarios of one idea share: its own title and brand baselines.
 
     ``baseline`` is ``history_baseline`` (all-history means) and ``history`` is
     ``history_context_with_all``; both are keyed by (client_id, brand_id).
@@ -278,18 +283,10 @@ def scenario_features(accepted: DataFrame, baseline: DataFrame, history: DataFra
     hist = history.select(*BRAND, "brand_avg_views_30", "brand_avg_engagement_30",
                           "brand_post_frequency_7", "days_since_last_post")
     enriched = ideas.join(base, BRAND, "left").join(hist, BRAND, "left")
-    grid = scenario_grid(enriched)
     zero = F.lit(0.0)
-    return grid.select(
-        "idea_id", F.col("grid_no").cast("int"),
-        F.col("grid_duration").cast("double").alias("duration_seconds"),
-        "title_length", "has_hashtags", "has_emojis",
-        F.col("grid_money").alias("has_money_symbol"),
-        F.col("grid_question").alias("has_question_mark"),
-        F.col("grid_numbers").alias("has_numbers"),
-        "has_exclamation", "has_uppercase", "has_mentions", "has_call_to_action",
-        "hashtag_count", "mention_count",
-        F.col("grid_hour").alias("publish_hour_utc"),
+    return enriched.select(
+        "idea_id", *BRAND, "title_length", "has_hashtags", "has_emojis", "has_exclamation",
+        "has_uppercase", "has_mentions", "has_call_to_action", "hashtag_count", "mention_count",
         F.lit(0).alias("is_weekend"), "platform_encoded",
         F.coalesce(F.col("_bv"), zero).alias("rolling_avg_views_5"),
         F.coalesce(F.col("_br"), zero).alias("rolling_avg_engagement_5"),
@@ -297,6 +294,14 @@ def scenario_features(accepted: DataFrame, baseline: DataFrame, history: DataFra
         F.coalesce(F.col("_bv"), zero).alias("prev_video_views"),
         F.coalesce(F.col("_br"), zero).alias("prev_video_engagement"),
         F.coalesce(F.col("_bd"), zero).alias("prev_video_duration"),
-        F.col("grid_money").alias("prev_video_has_money"),
         *[_fill(c) for c in ["brand_avg_views_30", "brand_avg_engagement_30",
                              "brand_post_frequency_7", "days_since_last_post"]])
+
+
+def scenario_features(accepted: DataFrame, baseline: DataFrame, history: DataFrame) -> DataFrame:
+    """27 features for every (idea, scenario): grid values and what :func:`scenario_inputs` gives."""
+    grid = scenario_grid(scenario_inputs(accepted, baseline, history)).withColumns({
+        "duration_seconds": F.col("grid_duration").cast("double"), "publish_hour_utc": F.col("grid_hour"),
+        "has_money_symbol": F.col("grid_money"), "has_question_mark": F.col("grid_question"),
+        "has_numbers": F.col("grid_numbers"), "prev_video_has_money": F.col("grid_money")})
+    return grid.select("idea_id", F.col("grid_no").cast("int"), *FEATURE_ORDER)

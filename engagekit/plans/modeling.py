@@ -8,18 +8,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 
+from engagekit.functions import numeric
+from engagekit.models import evaluation, scenarios
 from engagekit.models import training as T
 from engagekit.operators import features as feat
-from engagekit.operators import scoring
+from engagekit.operators import reports, scoring
 from engagekit.plans.features import _silver, read_ideas
 from engagekit.plans.ingestion import refresh_gold_tables
-from engagekit.session import ensure_utc, run_path, ship_package
+from engagekit.session import ensure_utc, run_path, ship_package, stored, work_path
+from engagekit.sources.csv_io import file_ideas
 from engagekit.sources.tables import read_table
 
+#: Posts from this time on are the ones that a backtest predicts.
+BACKTEST_CUTOFF = dt.datetime(2024, 10, 1, tzinfo=dt.UTC)
+
 
 def _training_table(spark: SparkSession, tables_dir: str, location: str) -> DataFrame:
     """Rebuild gold, then the training table, and read the training table back.
@@ -94,6 +101,30 @@ def train_models(spark: SparkSession, training: DataFrame, location: str) -> Dat
     return read_registry(spark, f"{location}/registry")
 
 
+def stored_models(spark: SparkSession, tables_dir: str, registry: str | None = None) -> DataFrame:
+    """The registry to score with: the one at ``registry``, or that of the posts in ``tables_dir``.
+
+    Models are trained only where no registry exists for these very files of posts.
+    """
+    if registry:
+        return read_registry(spark, registry)
+    files = _silver(spark, tables_dir).select(F.xxhash64(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
+    count, state = files.agg(F.count("*"), F.bit_xor("file")).first()
+    shared = work_path(spark, "registries", f"{count}-{(state or 0) & (2**64 - 1):016x}")
+    try:
+        models = read_registry(spark, shared)
+        if not models.isEmpty():
+            return models
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    location = run_path(spark, "models")
+    models = train_models(spark, _training_table(spark, tables_dir, location), location)
+    models.write.mode("ignore").parquet(shared)
+    return models
+
+
 def predict_with_registry(spark: SparkSession, rows: DataFrame, registry: DataFrame) -> DataFrame:
     """(row_id, prediction) for routed rows, each scored by the model the registry names.
 
@@ -101,13 +132,11 @@ def predict_with_registry(spark: SparkSession, rows: DataFrame, registry: DataFr
     forests are scored together in one salted cogroup; a registry names one node table
     for each training run.
     """
-    brand_reg = registry.where(F.col("tier") == "brand")
-    node_paths = [r.location for r in brand_reg.select("location").distinct().collect()]
     preds = []
-    if node_paths:
+    nodes = T.brand_nodes(spark, registry)
+    if nodes is not None:
         brand_rows = rows.where(F.col("model_tier") == "brand").select(
             "row_id", *T.BRAND, *feat.FEATURE_ORDER)
-        nodes = spark.read.schema(T.NODE_SCHEMA).parquet(*node_paths)
         preds.append(T.score_with_brand_forests(brand_rows, nodes))
     global_loc = registry.where(F.col("tier") == "global").select("location").first()
     if global_loc is not None:
@@ -165,27 +194,90 @@ def train_per_brand(spark, tables_dir):
     return rows.join(preds, "row_id").select(*T.KEY_COLUMNS, "label", "prediction")
 
 
-def score_ideas_with_models(spark, tables_dir, registry: str | None = None):
-    """Validate ideas, route each to its model in the registry and score it.
+def _score_accepted(spark: SparkSession, accepted: DataFrame, history: DataFrame,
+                    models: DataFrame) -> DataFrame:
+    """(idea_id, client_id, brand_id, model_tier, predicted_engagement) of accepted ideas."""
+    routed = T.route_model(accepted.select("idea_id", *T.BRAND), models)
+    rows = (routed.join(feat.idea_features(accepted, history), "idea_id")
+            .withColumn("row_id", F.col("idea_id")))
+    preds = predict_with_registry(spark, rows, models)
+    return (rows.select("idea_id", *T.BRAND, "model_tier", "row_id").join(preds, "row_id", "left")
+            .drop("row_id").withColumnRenamed("prediction", "predicted_engagement"))
 
-    Without a ``registry`` folder the models are trained and registered first.
-    """
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored(feat.history_context_with_all(_silver(spark, tables_dir)), "history")
+
+
+def score_ideas_with_models(spark, tables_dir, registry: str | None = None):
+    """Validate ideas, route each to its model in the registry and score it."""
     ensure_utc(spark)
     accepted = read_ideas(spark, tables_dir)
     ship_package(spark)
-    if registry:
-        models = read_registry(spark, registry)
-    else:
-        location = run_path(spark, "models")
-        models = train_models(spark, _training_table(spark, tables_dir, location), location)
-    features = feat.idea_features(accepted,
-                                  feat.history_context_with_all(_silver(spark, tables_dir)))
-    routed = T.route_model(accepted.select("idea_id", *T.BRAND), models)
-    rows = routed.join(features, "idea_id").withColumn("row_id", F.col("idea_id"))
-    preds = predict_with_registry(spark, rows, models)
-    scored = (rows.select("idea_id", *T.BRAND, "model_tier", "row_id")
-              .join(preds, "row_id", "left")
-              .withColumnRenamed("prediction", "predicted_engagement"))
-    ranked = scoring.rank_within_brand(scored)
+    models = stored_models(spark, tables_dir, registry)
+    ranked = scoring.rank_within_brand(
+        _score_accepted(spark, accepted, _history(spark, tables_dir), models))
     return ranked.select("idea_id", "model_tier", "predicted_engagement",
                          F.col("rank").cast("int"))
+
+
+def score_idea_files(spark, tables_dir, registry: str | None = None):
+    """Read uploaded CSV files of ideas, score every idea and rank the ideas of each upload.
+
+    Rejected ideas go to quarantine with their file, record and reason.
+    """
+    ensure_utc(spark)
+    ship_package(spark)
+    files = read_table(spark, tables_dir, "idea_files").withColumn("upload", F.monotonically_increasing_id())
+    ideas = stored(file_ideas(files).withColumn("idea_id", F.monotonically_increasing_id()), "file-ideas")
+    accepted, rejected = feat.validate_ideas(ideas)
+    rejected.write.parquet(run_path(spark, "quarantined-file-ideas"))
+    scored = _score_accepted(spark, accepted, _history(spark, tables_dir),
+                             stored_models(spark, tables_dir, registry))
+    found = (accepted.drop(*T.BRAND, "platform")
+             .join(ideas.select("idea_id", "upload", "file_id", "record_no", "uploaded_by"), "idea_id")
+             .join(scored.select("idea_id", "model_tier", "predicted_engagement"), "idea_id"))
+    # All ideas of an upload came from one row of text, so one task can order them.
+    best = Window.partitionBy("upload").orderBy(F.desc_nulls_last("predicted_engagement"), "record_no")
+    return found.select("file_id", "record_no", "uploaded_by", "title", "duration_seconds", "hour",
+                        "is_weekend", "tags", "category", "model_tier", "predicted_engagement",
+                        F.row_number().over(best).alias("rank"))
+
+
+def optimize_ideas_with_models(spark, tables_dir, registry: str | None = None):
+    """The three best posting scenarios of each idea under its brand's model, with labels."""
+    ensure_utc(spark)
+    ship_package(spark)
+    accepted, history = stored(read_ideas(spark, tables_dir), "ideas"), _history(spark, tables_dir)
+    models = stored_models(spark, tables_dir, registry)
+    shared = feat.scenario_inputs(accepted, reports.history_baseline(_silver(spark, tables_dir)), history)
+    rows = (T.route_model(shared, models).withColumn("row_id", F.col("idea_id"))
+            .withColumns({name: F.lit(0.0) for name in scenarios.VARYING}))
+    original = _score_accepted(spark, accepted, history, models).select(
+        "idea_id", "model_tier", F.col("predicted_engagement").alias("original_score"))
+    found = scenarios.with_labels(scenarios.best_scenarios(rows, models))
+    return original.join(found, original["idea_id"] == found["row_id"]).select(
+        "idea_id", "option", "model_tier", "original_score", "duration_seconds", "publish_hour_utc",
+        "has_money_symbol", "has_question_mark", "has_numbers", "predicted_engagement",
+        "duration_label", "time_label", "title_label")
+
+
+def model_fit_report(spark, tables_dir, registry: str | None = None):
+    """Each model's error on its own training rows, beside the global model's on the same rows."""
+    ensure_utc(spark)
+    ship_package(spark)
+    models = stored_models(spark, tables_dir, registry)
+    training = stored(feat.training_dataset(_silver(spark, tables_dir)), "training")
+    return evaluation.fit_report(T.model_inputs(training), models)
+
+
+def backtest_models(spark, tables_dir, cutoff: dt.datetime = BACKTEST_CUTOFF):
+    """Train on posts before ``cutoff``, predict the later ones and compare errors per brand."""
+    ensure_utc(spark)
+    location = run_path(spark, "backtest")
+    training = _training_table(spark, tables_dir, location)
+    past = training.where(F.col("published_at") < F.lit(cutoff))
+    models = train_models(spark, past, location)
+    later = training.where((F.col("published_at") >= F.lit(cutoff))
+                           & numeric.finite_or_null("label_engagement_rate").isNotNull())
+    return evaluation.backtest(T.model_inputs(past), T.model_inputs(later), models)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.sources.tables import SCHEMAS
@@ -71,4 +71,56 @@ def read_ideas_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
+#: A record: text without line ends, or quoted text, which may have them and doubled quotes. The
+#: quantifiers never give back, so the length of a file is not limited by the stack.
+CSV_RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+NUMBER = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
+
+
+def _csv_records(text: Column) -> Column:
+    """The records of a CSV text that are not blank, without their line ends."""
+    lines = F.transform(F.regexp_extract_all(text, F.lit(CSV_RECORD), F.lit(0)),
+                        lambda x: F.regexp_replace(x, r"\r\z", ""))
+    return F.filter(lines, lambda x: x.rlike(r"\S"))
+
+
+def _csv_fields(record: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), F.lit(1)),
+                       lambda x: F.when(x.startswith('"'), F.replace(
+                           F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+
+
+def _idea_value(text: Column, type_: str) -> Column:
+    """A field as its column's type; empty and unreadable ones are null."""
+    if type_ == "string":
+        return F.when(text != "", text)
+    if type_ == "boolean":
+        word = F.lower(F.trim(text))
+        return F.when(word == "true", True).when(word == "false", False)
+    return F.when(text.rlike(f"^{NUMBER}$"), F.trim(text)).try_cast(type_)
+
+
+def file_ideas(files: DataFrame) -> DataFrame:
+    """One row per record of each uploaded CSV file (column csv_text), with its file's other columns.
+
+    The first record names the columns, in any order; others than those of IDEA_UPLOAD_TYPES are
+    ignored and missing ones are null. ``record_no`` counts from 1. A file lies in one row, so
+    one task reads it, by expressions alone. Null and empty files have no records.
+    """
+    # The header is taken before the records are dealt out, or each would carry the whole file.
+    records = (files.withColumn("_records", _csv_records(F.ltrim("csv_text", F.lit("\ufeff"))))
+               .withColumn("_header", F.transform(_csv_fields(F.get("_records", F.lit(0))), F.trim))
+               .select(*[c for c in files.columns if c != "csv_text"], "_header",
+                       F.posexplode("_records").alias("record_no", "_record"))
+               .where("record_no > 0").withColumn("_fields", _csv_fields(F.col("_record"))))
+
+    def value(name: str, type_: str) -> Column:
+        at = F.array_position("_header", name).cast("int")
+        return _idea_value(F.when(at > 0, F.get("_fields", at - 1)), type_).alias(name)
+
+    return records.select("*", *[value(*x) for x in IDEA_UPLOAD_TYPES.items()]).drop(
+        "_header", "_record", "_fields")
+
+
 SILVER_SCHEMA = SCHEMAS["post_stats"]

@@ -29,6 +29,8 @@ SCHEMAS = {
     "ideas": ("idea_id BIGINT, client_id STRING, brand_id STRING, platform STRING, "
               "title STRING, duration_seconds DOUBLE, hour INT, is_weekend BOOLEAN, "
               "tags STRING, category STRING, uploaded_at TIMESTAMP"),
+    "idea_files": ("file_id BIGINT, client_id STRING, brand_id STRING, platform STRING, "
+                   "uploaded_by STRING, uploaded_at TIMESTAMP, csv_text STRING"),
     "idea_pairs": ("pair_id BIGINT, client_id STRING, brand_id STRING, platform STRING, "
                    "base STRUCT<title: STRING, duration_seconds: DOUBLE, hour: INT, "
                    "tags: STRING, category: STRING>, "
