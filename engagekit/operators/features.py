@@ -41,6 +41,12 @@ FEATURE_ORDER = [
 INT_HISTORY = {"prev_video_has_money": "int", "brand_post_frequency_7": "bigint",
                "days_since_last_post": "bigint"}
 
+_REAL = [c for c in HISTORY_FEATURES if c not in INT_HISTORY] + ["duration_seconds"]
+TRAINING_SCHEMA = ", ".join([
+    "client_id STRING, brand_id STRING, platform STRING, platform_id STRING, published_at TIMESTAMP",
+    *[f"{c} {'DOUBLE' if c in _REAL else INT_HISTORY.get(c, 'int').upper()}" for c in FEATURE_ORDER],
+    "label_engagement_rate DOUBLE"])
+
 DAY_MICROS = 86_400_000_000
 WEEK_MICROS = 7 * DAY_MICROS
 

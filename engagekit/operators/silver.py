@@ -9,13 +9,18 @@ from the payload through a path map keyed on ``source_endpoint``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.sources.bronze import is_json_object
 from engagekit.sources.landed import CAPTION_TITLE_CHARS, iso_duration_seconds, parse_time
 
 SILVER_KEY = ["client_id", "brand_id", "platform", "platform_id"]
+SILVER_SCHEMA = ("client_id STRING, brand_id STRING, platform STRING, platform_id STRING, "
+                 "source_endpoint STRING, ingested_at TIMESTAMP, raw_views BIGINT, raw_likes BIGINT, "
+                 "raw_comments BIGINT, raw_shares BIGINT, total_engagement BIGINT, "
+                 "engagement_rate_pct DOUBLE, content_title STRING, published_at TIMESTAMP, "
+                 "duration_seconds DOUBLE")
 
 # JSON paths of (views, likes, comments, shares) per source; None where a source has none.
 COUNT_PATHS = {
@@ -84,7 +89,8 @@ def _published(v: Column) -> Column:
             secs = F.try_variant_get(v, path, "bigint")
             return F.when(secs != 0, F.timestamp_seconds(secs))
         return parse_time(F.try_variant_get(v, path, "string"))
-    return _by_endpoint(build).cast("timestamp")
+    when = _by_endpoint(build).cast("timestamp")
+    return F.when(when != F.timestamp_seconds(F.lit(0)), when)      # epoch 0 stands for no time
 
 
 def _duration(v: Column) -> Column:
@@ -98,11 +104,15 @@ def _duration(v: Column) -> Column:
     return _by_endpoint(build).cast("double")
 
 
+def _valid_records(bronze: DataFrame) -> DataFrame:
+    """Records that tell of a post of some client, platform lower-cased."""
+    return bronze.where(is_json_object("raw_response") & F.col("platform_id").isNotNull()
+                        & F.col("client_id").isNotNull()).withColumn("platform", F.lower("platform"))
+
+
 def current_posts(bronze: DataFrame) -> DataFrame:
     """The newest valid bronze record of each post (platform lower-cased)."""
-    valid = bronze.where(is_json_object("raw_response") & F.col("platform_id").isNotNull()
-                         & F.col("client_id").isNotNull())
-    keyed = valid.withColumn("platform", F.lower("platform"))
+    keyed = _valid_records(bronze)
     # The greatest (ingested_at, raw_response); the endpoint only rides along.
     newest = keyed.groupBy(*SILVER_KEY).agg(
         F.max(F.struct("ingested_at", "raw_response", "source_endpoint")).alias("r"))
@@ -135,6 +145,30 @@ def canonical_performance(bronze: DataFrame) -> DataFrame:
     return extract_silver(current_posts(bronze))
 
 
+def post_growth(bronze: DataFrame) -> DataFrame:
+    """One row per post and sync: its counts then, and what it gained since the sync before.
+
+    Of records with the same time the greatest payload text counts. Late records take their
+    place by ``ingested_at``. The last row of a post has the counts of its silver row.
+    """
+    # Dealt out by post once: both the snapshots and their order need nothing else.
+    records = _valid_records(bronze).repartition(*SILVER_KEY)
+    snapshots = extract_silver(records.groupBy(*SILVER_KEY, "ingested_at").agg(
+        F.max(F.struct("raw_response", "source_endpoint")).alias("r")).select(
+        *SILVER_KEY, "ingested_at", "r.source_endpoint", "r.raw_response"))
+    by_time = Window.partitionBy(*SILVER_KEY).orderBy("ingested_at")
+
+    def gained(column: Column) -> Column:
+        return column - F.lag(column).over(by_time)
+
+    days = gained(F.unix_micros("ingested_at")) / F.lit(86_400_000_000.0)
+    return snapshots.select(
+        *SILVER_KEY, "ingested_at", F.row_number().over(by_time).alias("sync_no"), "raw_views",
+        "total_engagement", gained(F.col("raw_views")).alias("views_gained"),
+        gained(F.col("total_engagement")).alias("engagement_gained"), days.alias("days_since_previous")
+    ).withColumn("views_per_day", F.col("views_gained") / F.col("days_since_previous"))
+
+
 def write_silver(silver: DataFrame, path: str) -> None:
     """Overwrite the written clients' partitions only; other clients stay as they are."""
     (silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

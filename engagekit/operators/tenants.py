@@ -7,7 +7,7 @@ size is below the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CONNECTION_KEY = ["organization_id", "brand_id", "platform"]
@@ -77,6 +77,69 @@ def tenant_ids(brands: DataFrame) -> DataFrame:
                          (derived == F.col("brand_id")).alias("matches"))
 
 
+#: Digits of a new client id, and what spreads successive ones over all 16^4 (odd, so each occurs once).
+ID_DIGITS, ID_STEP = 4, 40503
+
+
+def onboard_organizations(requests: DataFrame, orgs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New client ids for ``requests`` (request_id, client_name, user_id), and the rejected ones.
+
+    A client id is the name in lower case with '_' for spaces, '_' and four hexadecimal digits.
+    Requests of one name are numbered, and each number stands for one of the digits that neither
+    ``orgs`` nor another request has, so no central counter is needed. Rejected are requests
+    without a name or requester, and those for which a name has no digits left.
+    """
+    reason = (F.when(F.coalesce("client_name", F.lit("")) == "", "no client_name")
+              .when(F.col("user_id").isNull(), "no requester"))
+    checked = requests.withColumn("reason", reason)
+    stem = F.replace(F.lower("client_name"), F.lit(" "), F.lit("_"))
+    numbered = checked.where("reason IS NULL").withColumn("_stem", stem).withColumn(
+        "_no", F.row_number().over(Window.partitionBy("_stem").orderBy("request_id")))
+    taken = (orgs.where(F.col("client_id").rlike(f"_[0-9a-f]{{{ID_DIGITS}}}$"))
+             .groupBy(F.expr(f"left(client_id, length(client_id) - {ID_DIGITS + 1})").alias("_stem"))
+             .agg(F.collect_set(F.right("client_id", F.lit(ID_DIGITS))).alias("_taken")))
+    limit = 16 ** ID_DIGITS
+    wanted = (numbered.groupBy("_stem").agg(F.count(F.lit(1)).alias("_n")).join(taken, "_stem", "left")
+              .withColumn("_taken", F.coalesce("_taken", F.array().cast("array<string>"))))
+    last = F.least(F.col("_n") + F.size("_taken"), F.lit(limit)) - 1
+    digits = F.transform(F.sequence(F.lit(0).cast("long"), last.cast("long")), lambda i: F.lower(F.lpad(F.hex(
+        F.pmod(i * ID_STEP + F.crc32("_stem"), F.lit(limit))), ID_DIGITS, "0")))
+    free = wanted.select("_stem", F.posexplode(F.array_except(digits, "_taken")).alias("_place", "_digits")
+                         ).withColumn("_no", F.col("_place") + 1).drop("_place")
+    given = numbered.join(free, ["_stem", "_no"], "left")
+    created = given.where("_digits IS NOT NULL").select(
+        "request_id", F.concat_ws("_", "_stem", "_digits").alias("client_id"), "client_name", "user_id",
+        F.lit("admin").alias("role"))
+    full = given.where("_digits IS NULL").withColumn("reason", F.lit("no client id left for this name"))
+    return created, checked.where("reason IS NOT NULL").unionByName(full.select(*checked.columns))
+
+
+#: The column of each table that names its organisation.
+ORGANIZATION_COLUMNS = {
+    "orgs": "client_id", "members": "client_id", "brands": "organization_id",
+    "connections": "organization_id", "connection_changes": "organization_id",
+    "bronze_posts": "client_id", "post_stats": "client_id", "ideas": "client_id",
+    "idea_pairs": "client_id", "idea_files": "client_id", "source_docs": "client_id"}
+
+
+def belongings(tables: dict[str, DataFrame], organization_id: str) -> dict[str, DataFrame]:
+    """Each table with ``_gone``: whether a row leaves with the organisation; it is never null.
+
+    Replies leave with the document they answer, and landed pages with an account that no other
+    organisation connects.
+    """
+    own = {name: F.coalesce(F.col(column) == organization_id, F.lit(False))
+           for name, column in ORGANIZATION_COLUMNS.items()}
+    docs = tables["source_docs"].where(own["source_docs"]).select("doc_id").distinct()
+    accounts = (tables["connections"].groupBy("platform_account_id")
+                .agg(F.bool_and(own["connections"]).alias("_own")).where("_own").drop("_own"))
+    marked = {name: tables[name].withColumn("_gone", gone) for name, gone in own.items()}
+    for name, gone, key in (("generator_replies", docs, "doc_id"), ("landed_pages", accounts, "platform_account_id")):
+        marked[name] = (tables[name].join(gone.withColumn("_gone", F.lit(True)), key, "left")
+                        .select(*tables[name].columns, F.coalesce("_gone", F.lit(False)).alias("_gone")))
+    return marked
+
+
 def account_handles(connections: DataFrame) -> DataFrame:
     p = F.lower("platform")
     acct = F.col("platform_account_id")

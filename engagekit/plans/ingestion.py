@@ -67,32 +67,40 @@ def instagram_reels(spark, tables_dir):
     return L.instagram_reels(L.scraper_items(_landed(spark, tables_dir)))
 
 
-def sync_landed_pages(spark, tables_dir, dry_run: bool = False):
-    """Envelope rows for every active connection, written to a new bronze table.
+def _appended(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Append ``rows`` with this load's time as ``ingested_at``, and read just them back."""
+    now = F.lit(dt.datetime.now(dt.UTC)).cast("timestamp")
+    stamped = rows.withColumn("ingested_at", now)
+    stamped.write.mode("append").partitionBy(*partitions).parquet(path)
+    return rows.sparkSession.read.schema(stamped.schema).parquet(path).where(F.col("ingested_at") == now)
 
-    The rows are returned as written, and the records per platform are written
-    beside them as the sync report; a dry run returns the rows without writing.
+
+def sync_landed_pages(spark, tables_dir, target: str | None = None, dry_run: bool = False):
+    """Envelope rows for every active connection, appended to the bronze table in ``target``.
+
+    A new folder is used unless one is given. The appended rows are returned, and the records
+    per platform are added to the sync report beside them; pages whose body is no JSON object go
+    to quarantine. A dry run returns the rows without writing.
     """
     envelopes = B.sync_landed_pages(_landed(spark, tables_dir),
                                     read_table(spark, tables_dir, "connections"))
     if dry_run:
         return envelopes
-    target = run_path(spark, "sync")
-    stamped = envelopes.withColumn("ingested_at", F.current_timestamp())
-    stamped.write.mode("append").partitionBy("platform").parquet(f"{target}/bronze")
-    written = spark.read.schema(stamped.schema).parquet(f"{target}/bronze")
-    B.sync_counts(written).write.mode("overwrite").parquet(f"{target}/report")
+    target = target or run_path(spark, "sync")
+    B.unreadable_pages(_landed(spark, tables_dir)).write.mode("append").parquet(f"{target}/quarantine")
+    written = _appended(envelopes, f"{target}/bronze", "platform")
+    B.sync_counts(written).withColumn("synced_at", F.current_timestamp()).write.mode("append").parquet(
+        f"{target}/report")
     return written.select(*B.SYNC_COLUMNS)
 
 
-def load_instagram_scrape(spark, tables_dir, dry_run: bool = False):
+def load_instagram_scrape(spark, tables_dir, target: str | None = None, dry_run: bool = False):
+    """Scraped Instagram items appended to the table in ``target``, a new folder unless given."""
     rows = B.load_instagram_scrape(_landed(spark, tables_dir),
                                    read_table(spark, tables_dir, "connections"))
     if dry_run:
         return rows
-    target = run_path(spark, "instagram-bronze")
-    rows.withColumn("ingested_at", F.current_timestamp()).write.mode("append").parquet(target)
-    return spark.read.parquet(target).select(*rows.columns)
+    return _appended(rows, target or run_path(spark, "instagram-bronze")).select(*rows.columns)
 
 
 def load_bronze(spark, tables_dir, target: str | None = None):
@@ -137,6 +145,11 @@ def canonical_performance(spark, tables_dir):
         "content_title", "published_at", "duration_seconds")
 
 
+def post_growth(spark, tables_dir):
+    """How each post's views and engagement grew from sync to sync."""
+    return silver.post_growth(_bronze(spark, tables_dir))
+
+
 def refresh_gold_tables(post_stats: DataFrame, gold_path: str,
                         training_path: str) -> tuple[DataFrame, DataFrame]:
     """Overwrite the posting-time insights table, then the training table; returns both."""

@@ -157,6 +157,11 @@ def sync_landed_pages(landed: DataFrame, connections: DataFrame) -> DataFrame:
     return attach_tenants(landed_items(landed), connections)
 
 
+def unreadable_pages(landed: DataFrame) -> DataFrame:
+    """Landed pages whose body is no JSON object, with the reason."""
+    return landed.where(~is_json_object("body")).withColumn("reason", F.lit("body is not a JSON object"))
+
+
 def sync_counts(envelopes: DataFrame) -> DataFrame:
     return envelopes.groupBy("platform").agg(F.count(F.lit(1)).alias("records"))
 

@@ -22,12 +22,12 @@ IDEA_UPLOAD_TYPES = {"title": "string", "duration_seconds": "double", "hour": "i
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write every column with a header; quotes inside fields are doubled.
+    """Write every column to one CSV file with a header; quotes inside fields are doubled.
 
-    The export is written by many tasks in parallel; each part file carries
-    the header, so every part is a complete CSV file on its own.
+    An export is for one reader. Tasks select its rows in parallel, and one task writes the
+    file row by row, so it holds no more than it is writing. ``path`` is the file's folder.
     """
-    writer = df.write.mode("errorifexists")
+    writer = df.repartition(1).write.mode("errorifexists")
     for key, value in CSV_WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

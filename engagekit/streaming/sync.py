@@ -26,6 +26,7 @@ follow-up is repaired by the next run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ from engagekit.sources import bronze as B
 from engagekit.sources.tables import SCHEMAS
 
 STATE_COLUMNS = [*silver.SILVER_KEY, "source_endpoint", "ingested_at", "raw_response"]
+STATE_SCHEMA = ("client_id STRING, brand_id STRING, platform STRING, platform_id STRING, "
+                "source_endpoint STRING, ingested_at TIMESTAMP, raw_response STRING")
+AFFECTED_SCHEMA = "client_id STRING, batch INT"
+LANDED_SCHEMA = f"{SCHEMAS['landed_pages']}, batch INT"
+ENVELOPE_SCHEMA = ("platform STRING, platform_id STRING, client_id STRING, brand_id STRING, "
+                   "source_endpoint STRING, request_id STRING, page_no INT, position INT, "
+                   "raw_response STRING, ingested_at TIMESTAMP")
+
+
+def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Read back a table with its declared types: ids such as 007 are text in folder names too."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -50,10 +63,10 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     state_path, staging = f"{root}/state", f"{root}/staging/batch-{batch_id}"
     merged = candidates
     if _exists(spark, state_path):
-        stored = spark.read.parquet(state_path).join(clients, "client_id", "left_semi")
+        stored = _read(spark, STATE_SCHEMA, state_path).join(clients, "client_id", "left_semi")
         merged = silver.current_posts(stored.unionByName(candidates))
     merged.select(*STATE_COLUMNS).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = _read(spark, STATE_SCHEMA, staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("client_id").parquet(state_path))
     silver.write_silver(silver.extract_silver(staged), f"{root}/silver")
@@ -64,7 +77,7 @@ def _done_upto(spark: SparkSession, marker_path: str) -> int:
     """The last micro-batch whose follow-up work finished, or -1."""
     if not _exists(spark, marker_path):
         return -1
-    last = spark.read.parquet(marker_path).agg(F.max("batch")).first()[0]
+    last = _read(spark, "batch INT", marker_path).agg(F.max("batch")).first()[0]
     return -1 if last is None else int(last)
 
 
@@ -72,19 +85,24 @@ def _mark_done(spark: SparkSession, marker_path: str, batch: int) -> None:
     spark.createDataFrame([(batch,)], "batch INT").write.mode("append").parquet(marker_path)
 
 
-def _pending(spark: SparkSession, staged_path: str, marker_path: str):
+def _pending(spark: SparkSession, schema: str, staged_path: str, marker_path: str):
     """Staged rows of micro-batches after the marker, and the newest such batch."""
     if not _exists(spark, staged_path):
         return None, None
-    staged = spark.read.parquet(staged_path)
+    staged = _read(spark, schema, staged_path)
     new = staged.where(F.col("batch") > F.lit(_done_upto(spark, marker_path)))
     newest = new.agg(F.max("batch")).first()[0]
     return (None, None) if newest is None else (new, int(newest))
 
 
 def incremental_sync(spark: SparkSession, bronze_source: str, root: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream bronze records into silver under ``root``; returns the silver table."""
+                     max_files_per_trigger: int | None = None,
+                     after_gold: Callable[[], None] | None = None) -> DataFrame:
+    """Stream bronze records into silver under ``root``; returns the silver table.
+
+    ``after_gold`` runs once gold and the training table are refreshed, so only when records
+    arrived. A run that stops before its end runs it again.
+    """
     reader = spark.readStream.schema(SCHEMAS["bronze_posts"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -94,11 +112,13 @@ def incremental_sync(spark: SparkSession, bronze_source: str, root: str,
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    affected, newest = _pending(spark, f"{root}/affected", f"{root}/gold_done")
+    affected, newest = _pending(spark, AFFECTED_SCHEMA, f"{root}/affected", f"{root}/gold_done")
     if affected is not None:
         refresh_gold_for_affected(spark, root, affected.select("client_id").distinct())
+        if after_gold:
+            after_gold()
         _mark_done(spark, f"{root}/gold_done", newest)
-    return spark.read.parquet(f"{root}/silver")
+    return _read(spark, silver.SILVER_SCHEMA, f"{root}/silver")
 
 
 def refresh_gold_for_affected(spark: SparkSession, root: str, affected: DataFrame) -> None:
@@ -107,9 +127,9 @@ def refresh_gold_for_affected(spark: SparkSession, root: str, affected: DataFram
     Both tables are partitioned by client, so only those clients' partitions
     are rewritten.
     """
-    current = spark.read.parquet(f"{root}/silver").join(affected, "client_id", "left_semi")
+    current = _read(spark, silver.SILVER_SCHEMA, f"{root}/silver").join(affected, "client_id", "left_semi")
     current.write.mode("overwrite").parquet(f"{root}/staging/gold-input")
-    current = spark.read.parquet(f"{root}/staging/gold-input")
+    current = _read(spark, silver.SILVER_SCHEMA, f"{root}/staging/gold-input")
     for table, rows in (("gold", reports.time_insights(current)),
                         ("training", features.training_dataset(current))):
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -141,17 +161,16 @@ def stream_landed_to_bronze(spark: SparkSession, landed_source: str, connections
     query.awaitTermination()
     empty = spark.createDataFrame([], B.envelope_schema()).select(
         *[F.lit(None).cast("string").alias(c) for c in B.SYNC_COLUMNS]).limit(0)
-    new, newest = _pending(spark, f"{root}/landed", f"{root}/emitted")
+    new, newest = _pending(spark, LANDED_SCHEMA, f"{root}/landed", f"{root}/emitted")
     if new is None:
         return empty
     requests = new.select("request_id").distinct()
-    pages = (spark.read.parquet(f"{root}/landed").join(requests, "request_id", "left_semi")
+    pages = (_read(spark, LANDED_SCHEMA, f"{root}/landed").join(requests, "request_id", "left_semi")
              .select(*[c.split()[0] for c in SCHEMAS["landed_pages"].split(", ")]))
     rows = _numbered(B.sync_landed_pages(pages, connections))
     bronze_path = f"{root}/bronze"
     if _exists(spark, bronze_path):
-        held = _numbered(spark.read.parquet(bronze_path).join(requests, "request_id",
-                                                               "left_semi"))
+        held = _numbered(_read(spark, ENVELOPE_SCHEMA, bronze_path).join(requests, "request_id", "left_semi"))
         rows = rows.join(held.select(*ENVELOPE_KEY, "_occ"), [*ENVELOPE_KEY, "_occ"],
                          "left_anti")
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -159,4 +178,4 @@ def stream_landed_to_bronze(spark: SparkSession, landed_source: str, connections
     (rows.drop("_occ").withColumn("ingested_at", F.current_timestamp())
      .write.mode("overwrite").parquet(out_path))
     _mark_done(spark, f"{root}/emitted", newest)
-    return spark.read.parquet(out_path).select(*B.SYNC_COLUMNS)
+    return _read(spark, ENVELOPE_SCHEMA, out_path).select(*B.SYNC_COLUMNS)

@@ -249,7 +249,8 @@ def test_csv_round_trip(spark, scratch_dir):
             ("c", "b", "tiktok", "3", None, T0, None, 0, 0, 0, 0, 0, None, "  padded  ")]
     df = spark.createDataFrame(rows, csv_io.SILVER_SCHEMA)
     path = os.path.join(scratch_dir, "export")
-    csv_io.write_csv(df, path)
+    csv_io.write_csv(df.repartition(3), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
     back = csv_io.read_csv(spark, path, csv_io.SILVER_SCHEMA)
 
     def norm(r):
