@@ -55,7 +55,11 @@ COMPARISON = Comparison(75, _pair_may_link, _cell_pairs)
 def _signatures(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_id, sketch, parity, keys); a text without words has no set_id."""
     def distinct_sets(batch):
-        yield from {s.tobytes(): s for s in map(shingles, hashed_texts(batch.column(0)))}.values()
+        seen = set()
+        for members in map(shingles, hashed_texts(batch.column(0))):
+            if (name := set_id(members)) not in seen:
+                seen.add(name)
+                yield members
 
     shared = docs.sparkSession.sparkContext.broadcast(count_table(docs.select("text"), distinct_sets))
 
