@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from engagekit.operators import features as feat
 from engagekit.operators import reports
@@ -55,12 +56,11 @@ def training_dataset(spark, tables_dir):
 
 def scope_training(spark, tables_dir, brand_id: str | None = "harbor_lane"):
     """Training rows of one brand id in every organisation; None or '' keeps all."""
-    from pyspark.sql import functions as F
-    rows = feat.training_dataset(_silver(spark, tables_dir))
+    posts = _silver(spark, tables_dir)
     if brand_id:
-        rows = rows.where(F.col("brand_id") == F.lit(brand_id))
-    return rows.select("client_id", "brand_id", "platform", "platform_id", "published_at",
-                       "label_engagement_rate")
+        posts = posts.where(F.col("brand_id") == F.lit(brand_id))
+    return feat.training_dataset(posts).select(
+        "client_id", "brand_id", "platform", "platform_id", "published_at", "label_engagement_rate")
 
 
 def idea_features(spark, tables_dir):
