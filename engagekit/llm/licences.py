@@ -23,12 +23,13 @@ BLANK_LINES = r"\n[\s#*/;-]*\n"
 def normalised(text: Column) -> Column:
     """Lower-case words of a text, without copyright lines and with one spelling each."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[ \t#*/;-]*(?:copyright\b|\(c\)|©).*$", " ")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    # Two spaces between words give each word its own, so equal neighbours are both replaced.
+    text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for other, usual in SPELLINGS:
-        text = F.replace(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(f" {other} "),
-                         F.lit(f" {usual} "))
-    text = F.regexp_replace(text, r"\bv (?=[0-9])", "")
-    return F.trim(F.regexp_replace(text, " +", " "))
+        text = F.replace(text, F.lit(f" {other.replace(' ', '  ')} "),
+                         F.lit(f" {usual.replace(' ', '  ')} "))
+    text = F.regexp_replace(text, " +", " ")
+    return F.trim(F.regexp_replace(text, r"\bv (?=[0-9])", ""))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:

@@ -418,6 +418,14 @@ def test_licences_by_digest(spark):
     assert rows[2].notices == ["Apache-2.0"] and not rows[3].has_licence
 
 
+def test_equivalent_spellings_of_neighbouring_words(spark):
+    texts = ["Licence, licence LICENCE", "The copyright-owner copyright owner's", "Version version 2.0, v 3",
+             "noncommercial noncommercial", "sublicences licencee"]
+    got = frame(spark, texts).select(licences.normalised(F.col("text")).alias("n")).collect()
+    assert [r.n for r in got] == ["license license license", "the copyright holder copyright holder s", "v 2 0 3",
+                                  "non commercial non commercial", "sublicences licencee"]
+
+
 def test_long_licences_and_headers(spark):
     files = Path(licences.__file__).with_name("licence_files")
     names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
