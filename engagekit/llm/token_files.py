@@ -29,8 +29,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> None:
     """Tokenise every text, append ``end_id`` to each, and write the corpus to ``path``.
 
-    Null texts are empty: their end id alone. Repeated ids stay apart, ordered by their
-    coded tokens. Ids are staged once so that the global counts precede the coding.
+    Null texts are empty: their end id alone. Repeated ids stay apart, ordered by the
+    bytes of their tokens. Ids are staged once so that the global counts precede the coding.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer))
@@ -66,36 +66,25 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                           CODES).coalesce(1).write.parquet(f"{path}/codes")
     shared = spark.sparkContext.broadcast(bits)
 
-    def code(batches):
-        lengths, table = shared.value, huffman.codes(shared.value)
-        for batch in batches:
-            rows = []
-            for data in batch.column(1).to_pylist():
-                ids = np.frombuffer(data, kind)
-                payload, marks = huffman.encode(ids, lengths, table)
-                rows.append((len(ids), marks, payload))
-            n, marks, payload = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(marks, pa.list_(pa.int64())),
-                 pa.array(payload, pa.binary())], ["doc_id", "n_tokens", "marks", "payload"])
-
-    def join_blocks(batches):
+    def code_blocks(batches):
         from pyspark import TaskContext
 
+        lengths, table = shared.value, huffman.codes(shared.value)
         part, block, rows, size = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                rows.append(row)
-                size += len(row[3])
+            for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.frombuffer(data.as_buffer(), kind)
+                payload, marks = huffman.encode(ids, lengths, table)
+                rows.append((doc_id, len(ids), marks, payload))
+                size += len(payload)
                 if size >= BLOCK_BYTES:
                     yield _block(part, block, rows)
                     block, rows, size = block + 1, [], 0
         if rows:
             yield _block(part, block, rows)
 
-    coded = map_arrow(staged, code, "doc_id long, n_tokens long, marks array<long>, payload binary")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "payload")
-    map_arrow(ordered, join_blocks, BLOCKS).write.option("compression", "none").parquet(
+    ordered = staged.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    map_arrow(ordered, code_blocks, BLOCKS).write.option("compression", "none").parquet(
         f"{path}/blocks")
 
 
