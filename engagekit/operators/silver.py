@@ -104,7 +104,7 @@ def _duration(v: Column) -> Column:
     return _by_endpoint(build).cast("double")
 
 
-def _valid_records(bronze: DataFrame) -> DataFrame:
+def valid_records(bronze: DataFrame) -> DataFrame:
     """Records that tell of a post of some client, platform lower-cased."""
     return bronze.where(is_json_object("raw_response") & F.col("platform_id").isNotNull()
                         & F.col("client_id").isNotNull()).withColumn("platform", F.lower("platform"))
@@ -112,7 +112,7 @@ def _valid_records(bronze: DataFrame) -> DataFrame:
 
 def current_posts(bronze: DataFrame) -> DataFrame:
     """The newest valid bronze record of each post (platform lower-cased)."""
-    keyed = _valid_records(bronze)
+    keyed = valid_records(bronze)
     # The greatest (ingested_at, raw_response); the endpoint only rides along.
     newest = keyed.groupBy(*SILVER_KEY).agg(
         F.max(F.struct("ingested_at", "raw_response", "source_endpoint")).alias("r"))
@@ -152,7 +152,7 @@ def post_growth(bronze: DataFrame) -> DataFrame:
     place by ``ingested_at``. The last row of a post has the counts of its silver row.
     """
     # Dealt out by post once: both the snapshots and their order need nothing else.
-    records = _valid_records(bronze).repartition(*SILVER_KEY)
+    records = valid_records(bronze).repartition(*SILVER_KEY)
     snapshots = extract_silver(records.groupBy(*SILVER_KEY, "ingested_at").agg(
         F.max(F.struct("raw_response", "source_endpoint")).alias("r")).select(
         *SILVER_KEY, "ingested_at", "r.source_endpoint", "r.raw_response"))

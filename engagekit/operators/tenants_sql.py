@@ -51,3 +51,39 @@ SELECT organization_id, brand_id, platform, platform_account_id,
     WHEN 'facebook' THEN 'https://www.facebook.com/' || platform_account_id END AS profile_url
 FROM connections
 """
+
+ORPHANED_ROWS_SQL = """
+WITH used AS (
+  SELECT 'members' AS table_name, 'orgs' AS refers_to, client_id AS a, '' AS b FROM members UNION ALL
+  SELECT 'brands' AS table_name, 'orgs' AS refers_to, organization_id AS a, '' AS b FROM brands UNION ALL
+  SELECT 'connections' AS table_name, 'orgs' AS refers_to, organization_id AS a, '' AS b FROM connections UNION ALL
+  SELECT 'connection_changes' AS table_name, 'orgs' AS refers_to, organization_id AS a, '' AS b FROM connection_changes UNION ALL
+  SELECT 'bronze_posts' AS table_name, 'orgs' AS refers_to, client_id AS a, '' AS b FROM bronze_posts UNION ALL
+  SELECT 'post_stats' AS table_name, 'orgs' AS refers_to, client_id AS a, '' AS b FROM post_stats UNION ALL
+  SELECT 'ideas' AS table_name, 'orgs' AS refers_to, client_id AS a, '' AS b FROM ideas UNION ALL
+  SELECT 'idea_pairs' AS table_name, 'orgs' AS refers_to, client_id AS a, '' AS b FROM idea_pairs UNION ALL
+  SELECT 'idea_files' AS table_name, 'orgs' AS refers_to, client_id AS a, '' AS b FROM idea_files UNION ALL
+  SELECT 'source_docs' AS table_name, 'orgs' AS refers_to, client_id AS a, '' AS b FROM source_docs UNION ALL
+  SELECT 'connections', 'brands', organization_id, brand_id FROM connections WHERE brand_id <> 'All' UNION ALL
+  SELECT 'connection_changes', 'brands', organization_id, brand_id FROM connection_changes WHERE brand_id <> 'All' UNION ALL
+  SELECT 'bronze_posts', 'brands', client_id, brand_id FROM bronze_posts WHERE brand_id <> 'All' UNION ALL
+  SELECT 'post_stats', 'brands', client_id, brand_id FROM post_stats WHERE brand_id <> 'All' UNION ALL
+  SELECT 'ideas', 'brands', client_id, brand_id FROM ideas WHERE brand_id <> 'All' UNION ALL
+  SELECT 'idea_pairs', 'brands', client_id, brand_id FROM idea_pairs WHERE brand_id <> 'All' UNION ALL
+  SELECT 'idea_files', 'brands', client_id, brand_id FROM idea_files WHERE brand_id <> 'All' UNION ALL
+  SELECT 'source_docs', 'brands', client_id, brand_id FROM source_docs WHERE brand_id <> 'All' UNION ALL
+  SELECT 'idea_files', 'members', client_id, uploaded_by FROM idea_files UNION ALL
+  SELECT 'landed_pages', 'connections', platform_account_id, '' FROM landed_pages UNION ALL
+  SELECT 'generator_replies', 'source_docs', doc_id::VARCHAR, '' FROM generator_replies),
+known AS (
+  SELECT 'orgs' AS refers_to, client_id AS a, '' AS b FROM orgs UNION
+  SELECT 'brands', organization_id, brand_id FROM brands UNION
+  SELECT 'members', client_id, user_id FROM members UNION
+  SELECT 'connections', platform_account_id, '' FROM connections UNION
+  SELECT 'source_docs', doc_id::VARCHAR, '' FROM source_docs),
+checked AS (SELECT u.*, k.a IS NULL AS missing FROM used u LEFT JOIN known k USING (refers_to, a, b)
+            WHERE u.a IS NOT NULL AND u.b IS NOT NULL)
+SELECT table_name, refers_to, count(*) AS rows_checked, count(*) FILTER (missing) AS orphaned_rows,
+       count(DISTINCT (a, b)) FILTER (missing) AS missing_keys
+FROM checked GROUP BY table_name, refers_to
+"""

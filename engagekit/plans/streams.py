@@ -13,7 +13,7 @@ from engagekit.plans.modeling import train_models
 from engagekit.session import ensure_utc, run_path, ship_package
 from engagekit.sources.tables import read_table
 from engagekit.sources.versions import publish
-from engagekit.streaming import sync
+from engagekit.streaming import alerts, sync
 
 
 def _stream_source(tables_dir: str, name: str) -> str:
@@ -48,3 +48,10 @@ def stream_landed_to_bronze(spark, tables_dir, root: str | None = None):
     return sync.stream_landed_to_bronze(spark, _stream_source(tables_dir, "landed_pages"),
                                         read_table(spark, tables_dir, "connections"),
                                         root or run_path(spark, "landed-stream"))
+
+
+def stream_threshold_alerts(spark, tables_dir, root: str | None = None):
+    """Report each post the first time that its views, engagement or rate exceed a threshold."""
+    ensure_utc(spark)
+    return alerts.stream_alerts(spark, _stream_source(tables_dir, "bronze_posts"),
+                                root or run_path(spark, "threshold-alerts"))

@@ -81,11 +81,11 @@ def _done_upto(spark: SparkSession, marker_path: str) -> int:
     return -1 if last is None else int(last)
 
 
-def _mark_done(spark: SparkSession, marker_path: str, batch: int) -> None:
+def mark_done(spark: SparkSession, marker_path: str, batch: int) -> None:
     spark.createDataFrame([(batch,)], "batch INT").write.mode("append").parquet(marker_path)
 
 
-def _pending(spark: SparkSession, schema: str, staged_path: str, marker_path: str):
+def pending(spark: SparkSession, schema: str, staged_path: str, marker_path: str):
     """Staged rows of micro-batches after the marker, and the newest such batch."""
     if not _exists(spark, staged_path):
         return None, None
@@ -112,12 +112,12 @@ def incremental_sync(spark: SparkSession, bronze_source: str, root: str,
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    affected, newest = _pending(spark, AFFECTED_SCHEMA, f"{root}/affected", f"{root}/gold_done")
+    affected, newest = pending(spark, AFFECTED_SCHEMA, f"{root}/affected", f"{root}/gold_done")
     if affected is not None:
         refresh_gold_for_affected(spark, root, affected.select("client_id").distinct())
         if after_gold:
             after_gold()
-        _mark_done(spark, f"{root}/gold_done", newest)
+        mark_done(spark, f"{root}/gold_done", newest)
     return _read(spark, silver.SILVER_SCHEMA, f"{root}/silver")
 
 
@@ -161,7 +161,7 @@ def stream_landed_to_bronze(spark: SparkSession, landed_source: str, connections
     query.awaitTermination()
     empty = spark.createDataFrame([], B.envelope_schema()).select(
         *[F.lit(None).cast("string").alias(c) for c in B.SYNC_COLUMNS]).limit(0)
-    new, newest = _pending(spark, LANDED_SCHEMA, f"{root}/landed", f"{root}/emitted")
+    new, newest = pending(spark, LANDED_SCHEMA, f"{root}/landed", f"{root}/emitted")
     if new is None:
         return empty
     requests = new.select("request_id").distinct()
@@ -177,5 +177,5 @@ def stream_landed_to_bronze(spark: SparkSession, landed_source: str, connections
     out_path = f"{bronze_path}/run={run_id}"
     (rows.drop("_occ").withColumn("ingested_at", F.current_timestamp())
      .write.mode("overwrite").parquet(out_path))
-    _mark_done(spark, f"{root}/emitted", newest)
+    mark_done(spark, f"{root}/emitted", newest)
     return _read(spark, ENVELOPE_SCHEMA, out_path).select(*B.SYNC_COLUMNS)

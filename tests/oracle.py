@@ -12,8 +12,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["orgs", "members", "brands", "connections", "connection_changes", "landed_pages",
-          "bronze_posts", "post_stats", "ideas", "idea_pairs", "source_docs",
-          "generator_replies"]
+          "bronze_posts", "post_stats", "ideas", "idea_pairs", "idea_files",
+          "source_docs", "generator_replies"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
