@@ -271,13 +271,33 @@ def model_fit_report(spark, tables_dir, registry: str | None = None):
     return evaluation.fit_report(T.model_inputs(training), models)
 
 
-def backtest_models(spark, tables_dir, cutoff: dt.datetime = BACKTEST_CUTOFF):
-    """Train on posts before ``cutoff``, predict the later ones and compare errors per brand."""
-    ensure_utc(spark)
+def _past_models(spark: SparkSession, tables_dir: str, cutoff: dt.datetime):
+    """Model inputs before and from ``cutoff``, and the registry of models trained on the former."""
     location = run_path(spark, "backtest")
     training = _training_table(spark, tables_dir, location)
     past = training.where(F.col("published_at") < F.lit(cutoff))
     models = train_models(spark, past, location)
     later = training.where((F.col("published_at") >= F.lit(cutoff))
                            & numeric.finite_or_null("label_engagement_rate").isNotNull())
-    return evaluation.backtest(T.model_inputs(past), T.model_inputs(later), models)
+    return T.model_inputs(past), T.model_inputs(later), models
+
+
+def backtest_models(spark, tables_dir, cutoff: dt.datetime = BACKTEST_CUTOFF):
+    """Train on posts before ``cutoff``, predict the later ones and compare errors per brand."""
+    ensure_utc(spark)
+    return evaluation.backtest(*_past_models(spark, tables_dir, cutoff))
+
+
+def idea_prediction_ranges(spark, tables_dir, registry: str | None = None,
+                           cutoff: dt.datetime = BACKTEST_CUTOFF):
+    """The predicted engagement of each idea with a range from errors on posts after ``cutoff``.
+
+    Ideas are scored by the models of ``registry``; errors come from models that know only the
+    posts before ``cutoff``.
+    """
+    ensure_utc(spark)
+    ship_package(spark)
+    scored = _score_accepted(spark, read_ideas(spark, tables_dir), _history(spark, tables_dir),
+                             stored_models(spark, tables_dir, registry))
+    _, later, past_models = _past_models(spark, tables_dir, cutoff)
+    return evaluation.prediction_ranges(scored, stored(evaluation.later_errors(later, past_models), "errors"))

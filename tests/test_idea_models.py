@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from engagekit.models import scenarios
+from engagekit.models import evaluation, scenarios
 from engagekit.models import training as T
 from engagekit.models.forest import fit_forest, predict_forest, Trees
 from engagekit.operators.features import FEATURE_ORDER, SCENARIO_COUNT
@@ -177,3 +177,40 @@ def test_fit_report_and_stored_models(spark, scratch_dir, monkeypatch):
     labels = np.array([r.label for r in rows])
     assert report["b"].mae == pytest.approx(np.abs(fitted - labels).mean())
     assert report["b"].r2 == pytest.approx(1 - ((fitted - labels) ** 2).sum() / ((labels - labels.mean()) ** 2).sum())
+
+
+def test_ranges_come_from_the_brands_errors_or_all(spark):
+    rng = random.Random(8)
+    errors = {brand: [rng.randint(0, 9) / 2 for _ in range(n)] for brand, n in (("a", 5), ("b", 41), ("few", 4))}
+    rows = [("c", brand, e) for brand, found in errors.items() for e in found]
+    ideas = [(1, "c", "a", "brand", 1.0), (2, "c", "b", "brand", 2.0), (3, "c", "few", "global", 3.0),
+             (4, "c", "All", "global", 4.0), (5, "c", "b", "brand", 5.0), (6, "other", "a", "none", None)]
+    scored = spark.createDataFrame(ideas, "idea_id long, client_id string, brand_id string, model_tier string, "
+                                          "predicted_engagement double")
+    found = spark.createDataFrame(rows, "client_id string, brand_id string, error double")
+    got = {r.idea_id: r for r in evaluation.prediction_ranges(scored, found).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5, 6]
+    for idea, client, brand, _, predicted in ideas:
+        own = client == "c" and len(errors.get(brand, [])) >= 5
+        counted = errors[brand] if own else [e for _, _, e in rows]
+        margin = min(e for e in counted if sum(x <= e for x in counted) * 5 >= 4 * len(counted))
+        r = got[idea]
+        assert (r.range_scope, r.error_rows, r.margin) == ("brand" if own else "all", len(counted), margin)
+        assert (r.low, r.high) == ((None, None) if predicted is None else (predicted - margin, predicted + margin))
+    none = evaluation.prediction_ranges(scored, found.limit(0)).collect()
+    assert {(r.range_scope, r.error_rows, r.margin, r.low, r.high) for r in none} == {("all", 0, None, None, None)}
+    assert len(none) == len(ideas)
+
+
+def test_ranges_use_the_backtest(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(T, "N_TREES", 8)
+    posts_table(spark, scratch_dir, 3.0)
+    spark.createDataFrame([(n, "c", brand, "youtube", "Win $5", 60.0, 12, False, "", "Vlog", None)
+                           for n, brand in enumerate(["a", "b", "few", "All"])],
+                          SCHEMAS["ideas"]).write.parquet(f"{scratch_dir}/ideas.parquet")
+    ranges = modeling.idea_prediction_ranges(spark, scratch_dir).collect()
+    # One later post a brand: its error is the brand's mean error, and 80 % of three are all three.
+    worst = max(r.mae for r in modeling.backtest_models(spark, scratch_dir).collect())
+    assert [(r.range_scope, r.error_rows) for r in ranges] == [("all", 3)] * 4
+    assert [r.margin for r in ranges] == pytest.approx([worst] * 4)
+    assert {r.idea_id: r.model_tier for r in ranges} == {0: "brand", 1: "brand", 2: "global", 3: "global"}
