@@ -59,10 +59,12 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
     lines = F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(telling))
     paragraphs = F.filter(F.split("text", BLANK_LINES),
                           lambda x: x.contains("\n") & x.rlike(telling))
-    units = rows.select("row", F.explode(F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("text"))),
-        F.transform(F.concat(lines, paragraphs), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))
-    ).alias("unit")).select("row", "unit.whole", normalised(F.col("unit.text")).alias("normal"))
+    every = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("text"))),
+                     F.transform(F.concat(lines, paragraphs),
+                                 lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))
+    # Normalised before they become rows: filters on the result then don't normalise again.
+    units = rows.select("row", F.explode_outer(F.transform(every, lambda x: F.struct(
+        x["whole"].alias("whole"), normalised(x["text"]).alias("normal")))).alias("unit")).select("row", "unit.*")
     named = (units.filter((F.length("normal") > 0) & (F.length("normal") <= longest))
              .select("row", "whole", F.sha2("normal", 256).alias("digest"))
              .join(known.select("digest", "licence"), "digest")
