@@ -205,6 +205,14 @@ def test_silver_reload_leaves_table_unchanged(spark, scratch_dir):
     assert parts == [f"client_id=c{i}" for i in range(3)]
 
 
+def test_a_client_folder_gets_no_file_from_every_task(spark, scratch_dir):
+    rows = spark.range(4000).select((F.col("id") % 20).cast("string").alias("client_id"), "id")
+    path = os.path.join(scratch_dir, "table")
+    silver.write_silver(rows.repartition(16), path)
+    files = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    assert len(files) == 20 and spark.read.parquet(path).count() == 4000
+
+
 def test_load_keeps_duplicates_and_rejects_non_objects(spark, scratch_dir):
     ep = "facebook.feed"
     good = json.dumps({"id": "p", "message": "ü ☃"})
