@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from engagekit.models import forest
 from engagekit.models import training as T
 from engagekit.models.forest import fit_forest, predict_forest
 from engagekit.operators.features import FEATURE_ORDER
@@ -36,6 +37,16 @@ def test_constant_labels_give_constant_predictions():
     assert np.allclose(predict_forest(fit_forest(X, y, n_trees=5), X), 2.5)
 
 
+def test_trees_of_a_brand_grow_together(monkeypatch):
+    X, y = _planted(300, 4)
+    alone, passes, count = fit_forest(X, y, n_trees=1), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args, **named: passes.append(1) or count(*args, **named))
+    nodes = fit_forest(X, y)
+    assert len(passes) < 2_000                     # a pass for each tree, level and feature is 32,400
+    pd.testing.assert_frame_equal(nodes[nodes.tree == 0], alone)
+    assert len(forest.tree_rows(nodes)) == 100
+
+
 def _training_frame(spark, brands):
     rows = []
     for b, n in brands.items():
