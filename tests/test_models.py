@@ -47,6 +47,11 @@ def test_trees_of_a_brand_grow_together(monkeypatch):
     assert len(forest.tree_rows(nodes)) == 100
 
 
+def test_histograms_of_the_global_fit_do_not_grow_with_its_rows():
+    assert [T.global_partitions(n) for n in (5, 80_000)] == [1, 10]
+    assert T.global_partitions(40_000_000) <= 100
+
+
 def _training_frame(spark, brands):
     rows = []
     for b, n in brands.items():
