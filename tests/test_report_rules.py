@@ -84,3 +84,13 @@ def test_diverse_scenarios_equal_a_plain_pick(spark):
     got = scoring.diverse_scenarios(scored)
     assert sorted((r.idea_id, r.position, r.grid_no) for r in got.collect()) == want
     assert "WindowGroupLimit" in got._jdf.queryExecution().toString()
+
+
+def test_scenario_rows_are_spread_and_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "IDEAS_PER_TASK", 10)
+    ideas = spark.range(400).select(F.col("id").alias("idea_id"))
+    scored = scoring.fixed_scenario_scores(ideas)
+    assert scored.rdd.getNumPartitions() == 41 and scored.count() == 400 * 576
+    got = scoring.diverse_scenarios(scored)
+    plan = got._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "Exchange" in line and "REPARTITION_BY_NUM" not in line]
