@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from engagekit.models import forest
+from engagekit.models import forest, global_forest
 from engagekit.models import training as T
 from engagekit.models.forest import fit_forest, predict_forest
 from engagekit.operators.features import FEATURE_ORDER
@@ -52,6 +52,24 @@ def test_histograms_of_the_global_fit_do_not_grow_with_its_rows():
     assert T.global_partitions(40_000_000) <= 100
 
 
+def test_global_forest_counts_every_row_and_moves_little(spark, monkeypatch):
+    """Its trees must come from all rows, however few the bin edges come from, in one pass a level."""
+    monkeypatch.setattr(global_forest, "EDGE_ROWS", 100)
+    monkeypatch.setattr(T, "N_TREES", 30)
+    inputs = T.model_inputs(_training_frame(spark, {"a": 900, "b": 300}))
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("fit", "fit")
+    model = T.fit_global(inputs)
+    assert len(jobs.getJobIdsForGroup("fit")) < 40
+    spark.sparkContext.setJobGroup("rest", "rest")
+    rows = model.transform(inputs).toPandas()
+    assert ((rows.prediction - rows.label) ** 2).mean() < 0.2 * rows.label.var()
+    assert rows.prediction.between(rows.label.min(), rows.label.max()).all()
+    # A forest of whole bootstrap samples has the mean of all labels as the mean of its roots.
+    roots = np.mean([values[0] for values in model.trees["value"]])
+    assert abs(roots - rows.label.mean()) < 4 * rows.label.std() / np.sqrt(30 * len(rows))
+
+
 def _training_frame(spark, brands):
     rows = []
     for b, n in brands.items():
