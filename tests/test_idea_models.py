@@ -170,6 +170,10 @@ def test_fit_report_and_stored_models(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(modeling, "train_models", None)
     models = modeling.stored_models(spark, scratch_dir)
     assert models.where("tier = 'brand'").count() == 2
+    with monkeypatch.context() as once:     # nor may their training rows be built again
+        once.setattr(modeling.feat, "training_dataset", None)
+        again = {r.brand_id: r for r in modeling.model_fit_report(spark, scratch_dir).collect()}
+    assert {b: r.n_rows for b, r in again.items()} == {None: 77, "a": 42, "b": 31}
     inputs = T.model_inputs(modeling.feat.training_dataset(spark.read.parquet(f"{scratch_dir}/post_stats.parquet")))
     rows = [r for r in inputs.collect() if r.brand_id == "b"]
     nodes = T.brand_nodes(spark, models).where("brand_id = 'b'").toPandas()
