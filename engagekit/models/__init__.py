@@ -1 +1 @@
-"""Engagement models: a global MLlib forest and one small forest per brand."""
+"""Engagement models: a global forest and one small forest per brand."""
