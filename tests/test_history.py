@@ -36,6 +36,21 @@ def test_chunked_windows_equal_single_chunk(spark):
     assert sorted(map(tuple, small_chunks.collect())) == sorted(map(tuple, one_chunk.collect()))
 
 
+def test_only_brands_beyond_a_chunk_are_numbered_across_tasks(spark, monkeypatch):
+    numbered = []
+
+    def positions(posts, *args):
+        numbered.append({r.brand_id for r in posts.select("brand_id").distinct().collect()})
+        return group_positions(posts, *args)
+
+    monkeypatch.setattr(feat, "group_positions", positions)
+    small = _posts(spark, 12, brand="small")
+    assert feat.training_dataset(small, chunk_rows=30).count() == 12 and numbered == []
+    both = small.unionByName(_posts(spark, 75, brand="large"))
+    assert feat.training_dataset(both, chunk_rows=30).count() == 87
+    assert numbered == [{"large"}, {"large"}]
+
+
 def test_training_history_values(spark):
     rows = {r["platform_id"]: r for r in feat.training_dataset(_posts(spark, 8)).collect()}
     first, sixth = rows["p000"], rows["p006"]
