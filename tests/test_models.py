@@ -52,6 +52,22 @@ def test_histograms_of_the_global_fit_do_not_grow_with_its_rows():
     assert T.global_partitions(40_000_000) <= 100
 
 
+def test_features_of_few_bins_are_counted_together(monkeypatch):
+    rng = np.random.default_rng(5)
+    bins = global_forest.Bins([np.array([0.0])] * 10 + [np.array([]), np.arange(9.0)])
+    binned = np.stack([*rng.integers(0, 2, (10, 500)), np.zeros(500, int), rng.integers(0, 10, 500)]).astype(np.uint8)
+    row, at = np.arange(0, 500, 2), rng.integers(0, 3, 250)
+    w, wy = rng.integers(1, 4, 250).astype(float), rng.integers(-99, 99, 250).astype(float)
+    passes, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args: passes.append(1) or count(*args))
+    found = bins.histogram(bins.joint(binned), row, at, w, wy, 3)
+    assert len(passes) == 2 * 3
+    for place, (feature, number) in enumerate(zip(bins.feature, bins.bin)):
+        chosen = binned[feature, row] == number
+        for sums, weights in zip(found, (w, wy)):
+            assert sums[place].tolist() == count(at[chosen], weights[chosen], 3).tolist()
+
+
 def test_global_forest_counts_every_row_and_moves_little(spark, monkeypatch):
     """Its trees must come from all rows, however few the bin edges come from, in one pass a level."""
     monkeypatch.setattr(global_forest, "EDGE_ROWS", 100)
