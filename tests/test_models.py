@@ -117,6 +117,18 @@ def test_brand_models_route_at_four_and_five_rows(spark):
     assert ((big.prediction - big.label) ** 2).mean() < ((big.label - big.label.mean()) ** 2).mean()
 
 
+def test_rows_meet_their_brand_in_one_shuffle(spark, scratch_dir):
+    _training_frame(spark, {"a": 20, "b": 30}).write.parquet(f"{scratch_dir}/training")
+    inputs = T.model_inputs(spark.read.parquet(f"{scratch_dir}/training"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = T.fit_brand_forests(inputs, T.trainable_brands(inputs))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 3      # the rows, brand counts, and their partial sums
+
+
 def test_one_brand_never_changes_another(spark):
     ship_package(spark)
     base = _training_frame(spark, {"x": 30, "y": 30})
