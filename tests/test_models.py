@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -129,6 +131,24 @@ def test_rows_meet_their_brand_in_one_shuffle(spark, scratch_dir):
     assert plan.count("Exchange hashpartitioning") == 3      # the rows, brand counts, and their partial sums
 
 
+def test_brand_models_are_fitted_beside_the_global_one(spark, scratch_dir, monkeypatch):
+    from engagekit.plans import modeling
+    started, fit_brands, fit_global = threading.Event(), modeling._fit_brands, T.fit_global
+
+    def brands(*args):
+        started.set()
+        return fit_brands(*args)
+
+    def overall(inputs):
+        assert started.wait(30)
+        return fit_global(inputs)
+
+    monkeypatch.setattr(modeling, "_fit_brands", brands)
+    monkeypatch.setattr(T, "fit_global", overall)
+    registry = modeling.train_models(spark, _training_frame(spark, {"a": 20, "b": 3}), scratch_dir)
+    assert {(r.tier, r.brand_id, r.n_rows) for r in registry.collect()} == {("global", None, 23), ("brand", "a", 20)}
+
+
 def test_one_brand_never_changes_another(spark):
     ship_package(spark)
     base = _training_frame(spark, {"x": 30, "y": 30})
