@@ -149,6 +149,14 @@ def test_brand_models_are_fitted_beside_the_global_one(spark, scratch_dir, monke
     assert {(r.tier, r.brand_id, r.n_rows) for r in registry.collect()} == {("global", None, 23), ("brand", "a", 20)}
 
 
+def test_brand_model_does_not_depend_on_the_order_of_posts_with_one_key():
+    X, y = _planted(80, 6)
+    rows = pd.DataFrame(X, columns=FEATURE_ORDER).assign(
+        label=y, client_id="c", brand_id="b", platform="youtube", platform_id="same",
+        published_at=pd.Timestamp("2024-01-01"))
+    pd.testing.assert_frame_equal(T._train_brand(rows), T._train_brand(rows[::-1]))
+
+
 def test_one_brand_never_changes_another(spark):
     ship_package(spark)
     base = _training_frame(spark, {"x": 30, "y": 30})
