@@ -49,6 +49,31 @@ def test_trees_of_a_brand_grow_together(monkeypatch):
     assert len(forest.tree_rows(nodes)) == 100
 
 
+def test_weights_and_labels_of_a_brand_are_counted_in_one_pass(monkeypatch):
+    X, y = _planted(300, 7)
+    passes, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args, **named: passes.append(1) or count(*args, **named))
+    fit_forest(X, y)
+    assert len(passes) < 200                       # two for each level and feature are 324
+
+
+def test_only_one_child_of_a_node_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(T, "N_TREES", 4)
+    inputs = T.model_inputs(_training_frame(spark, {"a": 200}))
+    rng = np.random.default_rng(8)
+    parents = rng.integers(2, 9, (2, 5, 2)).astype(float)
+    left = np.floor(parents / 2)
+    children = np.stack([left, parents - left], axis=3).reshape(2, 5, 4)
+    fewer = np.stack([children[:, :, 0], children[:, :, 3]], axis=2)
+    assert (global_forest._both_children(fewer, parents, np.array([1, 0, 0, 1])) == children).all()
+
+    split, kept = global_forest._add_level, []
+    monkeypatch.setattr(global_forest, "_add_level", lambda tree, found: split(tree, found) or kept.append(tree))
+    T.fit_global(inputs)
+    for tree in kept:
+        assert tree["counted"].reshape(-1, 2).sum(axis=1).tolist() == [1] * (tree["open"] // 2)
+
+
 def test_histograms_of_the_global_fit_do_not_grow_with_its_rows():
     assert [T.global_partitions(n) for n in (5, 80_000)] == [1, 10]
     assert T.global_partitions(40_000_000) <= 100
