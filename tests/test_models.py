@@ -74,6 +74,16 @@ def test_only_one_child_of_a_node_is_counted(spark, monkeypatch):
         assert tree["counted"].reshape(-1, 2).sum(axis=1).tolist() == [1] * (tree["open"] // 2)
 
 
+def test_rows_used_are_counted_for_large_brands_only(spark, monkeypatch):
+    monkeypatch.setattr(T, "FIT_ROWS", 50)
+    inputs = T.model_inputs(_training_frame(spark, {"small": 20, "large": 120, "four": 4}))
+    trainable, looked_at, fit_rows = T.trainable_brands(inputs), [], T.fit_rows
+    expected = {r.brand_id: r["count"] for r in fit_rows(inputs, trainable).groupBy("brand_id").count().collect()}
+    monkeypatch.setattr(T, "fit_rows", lambda rows, brands: looked_at.append(rows.count()) or fit_rows(rows, brands))
+    assert {r.brand_id: r.n_rows for r in T.fitted_counts(inputs, trainable).collect()} == expected
+    assert looked_at == [120]
+
+
 def test_histograms_of_the_global_fit_do_not_grow_with_its_rows():
     assert [T.global_partitions(n) for n in (5, 80_000)] == [1, 10]
     assert T.global_partitions(40_000_000) <= 100
